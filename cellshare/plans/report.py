@@ -159,3 +159,142 @@ def prepare_sub_flows(sub: DataFrame) -> DataFrame:
     for c in ("flow_start_time", "flow_end_time", "sub_flow_start_time", "sub_flow_end_time"):
         out = out.withColumn(c, truncate_ms(c))
     return out
+
+
+# Jobs over a folder of feed tables (`<base_dir>/<table>.parquet`).
+
+
+def _feeds(spark, base_dir):
+    from cellshare.sources.tables import read_flows, read_positions
+
+    return read_positions(spark, base_dir), read_flows(spark, base_dir)
+
+
+def usage_report_unwritten(spark, base_dir: str) -> DataFrame:
+    """The flagship report as a lazy DataFrame (nothing written)."""
+    pos, fl = _feeds(spark, base_dir)
+    return usage_report_frames(pos, fl)
+
+
+def usage_report(spark, base_dir: str) -> DataFrame:
+    """Flagship: each flow's bytes shared across the cells its user passed through
+    and the clock half hours it spans, with a running total per flow.
+
+    Writes the report table (a fresh folder under the work folder) and returns
+    it read back, in order rowtime, flow_id, interval_start_time."""
+    from cellshare.sources.sinks import write_and_read
+
+    written = write_and_read(usage_report_unwritten(spark, base_dir), "usage_report")
+    return written.orderBy(*REPORT_ORDER)
+
+
+def usage_report_tolerance(spark, base_dir: str) -> DataFrame:
+    """The report with slot 0 limited to positions at most 24 hours before the
+    flow's end (the reading of the as-of window as a join bound)."""
+    pos, fl = _feeds(spark, base_dir)
+    return usage_report_frames(pos, fl, tolerance_ms=DAY_MS)
+
+
+def usage_report_uncapped(spark, base_dir: str) -> DataFrame:
+    """The report with no slot depth, no history horizon and no bucket cap, so a
+    matched flow's bytes are spread over all of the time it has positions for."""
+    pos, fl = _feeds(spark, base_dir)
+    return usage_report_frames(pos, fl, depth=None, horizon_ms=None, max_buckets=None)
+
+
+def report_for_day(spark, base_dir: str, day: str) -> DataFrame:
+    """Report rows of flows ending on UTC `day` (yyyy-MM-dd), with a `day` column.
+
+    Flows are filtered to the day and positions to those before its end, both
+    at the scan; every earlier position still counts."""
+    import datetime as dt
+
+    pos, fl = _feeds(spark, base_dir)
+    d0 = dt.datetime.strptime(day, "%Y-%m-%d")
+    d1 = d0 + dt.timedelta(days=1)
+    lo, hi = F.lit(d0).cast("timestamp"), F.lit(d1).cast("timestamp")
+    fl = fl.where((F.col("flow_end_time") >= lo) & (F.col("flow_end_time") < hi))
+    pos = pos.where(F.col("arrival_time") < hi)
+    rep = usage_report_frames(pos, fl)
+    return rep.select(F.lit(d0.date()).alias("day"), *REPORT_COLUMNS)
+
+
+def write_day_partition(report_day: DataFrame, table_path: str) -> None:
+    """Replace partition `day` of the report table at `table_path` (other days are
+    left alone; rerunning a day gives the same partition)."""
+    (
+        report_day.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("day")
+        .parquet(table_path)
+    )
+
+
+BACKFILL_DAY = "2024-03-06"
+
+
+def usage_report_by_day(spark, base_dir: str, day: str = BACKFILL_DAY) -> DataFrame:
+    """Daily backfill of one UTC day, written as that day's partition of a report
+    table and read back."""
+    from cellshare.sources.sinks import new_path
+
+    path = new_path(spark, "usage_report_by_day")
+    write_day_partition(report_for_day(spark, base_dir, day), path)
+    out = spark.read.parquet(path).where(F.col("day") == F.lit(day).cast("date"))
+    return out.select("day", *REPORT_COLUMNS)
+
+
+def sub_flow_pump(spark, base_dir: str) -> DataFrame:
+    """The splitting stage: writes the sub-flow table (every slot of every
+    matched flow, inverted and empty visits included) and returns it."""
+    from cellshare.sources.sinks import write_and_read
+
+    pos, fl = _feeds(spark, base_dir)
+    return write_and_read(sub_flow_table(pos, fl), "sub_flows")
+
+
+def flow_visits(spark, base_dir: str) -> DataFrame:
+    """Each flow split by the cells its user was in: visits of positive length."""
+    pos, fl = _feeds(spark, base_dir)
+    return flow_visit_table(pos, fl)
+
+
+def flow_visits_uncapped(spark, base_dir: str) -> DataFrame:
+    """Each flow split by cell with every earlier position of its user as a slot."""
+    pos, fl = _feeds(spark, base_dir)
+    return flow_visit_table(pos, fl, depth=None, horizon_ms=None)
+
+
+def _stored_sub_flows(spark, base_dir):
+    from cellshare.sources.tables import read_sub_flows
+
+    return prepare_sub_flows(read_sub_flows(spark, base_dir))
+
+
+def sub_flow_slices(spark, base_dir: str) -> DataFrame:
+    """Stored sub-flows cut at clock half hours (at most 8 per sub-flow) with the
+    flow's bytes prorated."""
+    return slices_from_sub_flows(_stored_sub_flows(spark, base_dir))
+
+
+def sub_flow_slices_uncapped(spark, base_dir: str) -> DataFrame:
+    """Stored sub-flows cut at every clock half hour they span."""
+    return slices_from_sub_flows(_stored_sub_flows(spark, base_dir), max_buckets=None)
+
+
+def sub_flow_report(spark, base_dir: str) -> DataFrame:
+    """The report query over the stored sub-flow table."""
+    return report_from_slices(slices_from_sub_flows(_stored_sub_flows(spark, base_dir)))
+
+
+def usage_report_via_sub_flows(spark, base_dir: str) -> DataFrame:
+    """Two stages through storage: the splitting stage writes the sub-flow table,
+    then the report query reads the written table back."""
+    from cellshare.sources.sinks import new_path, write_parquet
+    from cellshare.sources.schemas import SUB_FLOWS
+
+    pos, fl = _feeds(spark, base_dir)
+    path = new_path(spark, "sub_flows")
+    write_parquet(sub_flow_table(pos, fl), path)
+    stored = spark.read.schema(SUB_FLOWS).parquet(path)
+    return report_from_slices(slices_from_sub_flows(prepare_sub_flows(stored)))
