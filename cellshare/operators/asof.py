@@ -57,6 +57,7 @@ def flows_with_history(
     depth: int = 20,
     horizon_ms: int | None = DAY_MS,
     tolerance_ms: int | None = None,
+    keep_unmatched: bool = False,
     policy: SkewPolicy = DEFAULT_POLICY,
 ) -> DataFrame:
     """As-of join of flows to positions, with the history of the match.
@@ -65,17 +66,22 @@ def flows_with_history(
     `arrival_time <= flow_end_time` (ties: positions sort before the flow) and
     `history` lists slot 0 and up to `depth - 1` earlier positions, newest first,
     within `horizon_ms` of slot 0. With `tolerance_ms`, slot 0 must also be at
-    most that much older than the flow's end. Flows without slot 0 are dropped.
-    All flow columns are kept."""
+    most that much older than the flow's end. Flows without slot 0 are dropped,
+    or kept with an empty history when `keep_unmatched`. All flow columns are
+    kept."""
     tl = build_timeline(positions, flows, "flow_end_time", depth=depth, policy=policy)
     tl = with_history(with_position_count(tl), depth)
-    out = tl.where((F.col("_side") == 1) & (F.col("_n") > 0)).select(
-        "_probe.*", newest_first(F.col("_hist"), horizon_ms).alias("history")
-    )
+    matched = F.col("_n") > 0
     if tolerance_ms is not None:
-        slot0 = F.element_at("history", 1)["arrival_time"]
-        out = out.where(to_millis(slot0) >= to_millis("flow_end_time") - F.lit(tolerance_ms))
-    return out
+        newest = F.element_at("_hist", -1)["arrival_time"]
+        matched = matched & (to_millis(newest) >= to_millis("_t") - F.lit(tolerance_ms))
+    hist = newest_first(F.col("_hist"), horizon_ms)
+    out = tl.where(F.col("_side") == 1)
+    if keep_unmatched:
+        hist = F.when(matched, hist).otherwise(F.array().cast("array<struct<cell_id:string,arrival_time:timestamp>>"))
+    else:
+        out = out.where(matched)
+    return out.select("_probe.*", hist.alias("history"))
 
 
 def latest_position(

@@ -30,7 +30,8 @@ pos AS (
 
 _FLOWS = f"""
 fl AS (
-  SELECT row_number() OVER () AS fid, flow_id, user_id, bytes,
+  SELECT row_number() OVER (ORDER BY user_id, flow_id, flow_start_time, flow_end_time, bytes, source_file) AS fid,
+         flow_id, user_id, bytes,
          {_ms('flow_start_time')} AS s, {_ms('flow_end_time')} AS e
   FROM data_flows
   WHERE user_id IS NOT NULL AND flow_start_time IS NOT NULL AND flow_end_time IS NOT NULL
