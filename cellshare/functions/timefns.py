@@ -56,10 +56,29 @@ def overlaps(a_start: Column, a_end: Column, b_start: Column, b_end: Column) ->
     return (a_start < b_end) & (b_start < a_end)
 
 
+def utc_literal(text: str) -> Column:
+    """A timestamp literal read as UTC whatever the session time zone
+    (`text` like `2024-03-06 00:00:00`)."""
+    return F.lit(text + "Z").cast("timestamp")
+
+
+def utc_wall_clock(ts: str | Column) -> Column:
+    """Shift a timestamp so that formatting it in the session time zone shows its
+    UTC wall-clock time."""
+    return F.to_utc_timestamp(col(ts), F.current_timezone())
+
+
+def ntz_as_utc(ts: str | Column) -> Column:
+    """A `timestamp_ntz` read as a UTC time, whatever the session time zone."""
+    text = F.concat(F.date_format(col(ts), "yyyy-MM-dd HH:mm:ss.SSSSSS"), F.lit("Z"))
+    return F.to_timestamp(text, "yyyy-MM-dd HH:mm:ss.SSSSSSX")
+
+
 def ts_text_ms(ts: str | Column) -> Column:
-    """`yyyy-MM-dd HH:mm:ss.f` with the milliseconds written without trailing zeros
-    but with at least one digit (00:00:00.0, 00:00:00.25, 00:00:00.001)."""
-    t = col(ts)
+    """`yyyy-MM-dd HH:mm:ss.f` in UTC with the milliseconds written without
+    trailing zeros but with at least one digit (00:00:00.0, 00:00:00.25,
+    00:00:00.001)."""
+    t = utc_wall_clock(ts)
     frac = F.regexp_replace(F.date_format(t, "SSS"), "0+$", "")
     return F.concat(
         F.date_format(t, "yyyy-MM-dd HH:mm:ss"),

@@ -209,10 +209,12 @@ def report_for_day(spark, base_dir: str, day: str) -> DataFrame:
     at the scan; every earlier position still counts."""
     import datetime as dt
 
+    from cellshare.functions.timefns import utc_literal
+
     pos, fl = _feeds(spark, base_dir)
     d0 = dt.datetime.strptime(day, "%Y-%m-%d")
     d1 = d0 + dt.timedelta(days=1)
-    lo, hi = F.lit(d0).cast("timestamp"), F.lit(d1).cast("timestamp")
+    lo, hi = utc_literal(f"{d0:%Y-%m-%d %H:%M:%S}"), utc_literal(f"{d1:%Y-%m-%d %H:%M:%S}")
     fl = fl.where((F.col("flow_end_time") >= lo) & (F.col("flow_end_time") < hi))
     pos = pos.where(F.col("arrival_time") < hi)
     rep = usage_report_frames(pos, fl)
@@ -298,3 +300,89 @@ def usage_report_via_sub_flows(spark, base_dir: str) -> DataFrame:
     write_parquet(sub_flow_table(pos, fl), path)
     stored = spark.read.schema(SUB_FLOWS).parquet(path)
     return report_from_slices(slices_from_sub_flows(prepare_sub_flows(stored)))
+
+
+def delivery_time(file_col: str) -> "F.Column":
+    """The delivery time in a file name (`..._yyyyMMdd_HHmm_...`), read as UTC."""
+    key = F.regexp_extract(F.col(file_col), r"(\d{8}_\d{4})", 1)
+    return F.to_timestamp(F.concat(key, F.lit("Z")), "yyyyMMdd_HHmmX")
+
+
+def merge_report_run(previous: DataFrame | None, positions: DataFrame, flows: DataFrame,
+                     new_positions: DataFrame, new_flows: DataFrame) -> DataFrame:
+    """One incremental run: the report table after merging what arrived since the
+    previous run.
+
+    A position that arrives at `a` can only change flows of its user that end at
+    or after `a`, and a new flow only its own rows. So per touched user, `t_u` is
+    the earliest new arrival or new flow end; that user's rows with
+    `flow_end_time >= t_u` are replaced by a recomputation of those flows over
+    all positions so far, and every other row is kept as it is. `positions` and
+    `flows` are everything delivered up to this run's cut-off."""
+    touched = (
+        prepare_positions(new_positions).select("user_id", F.col("arrival_time").alias("_t"))
+        .unionByName(prepare_flows(new_flows).select("user_id", F.col("flow_end_time").alias("_t")))
+        .groupBy("user_id")
+        .agg(F.min("_t").alias("_since"))
+    )
+    fl = prepare_flows(flows).join(touched, "user_id").where(F.col("flow_end_time") >= F.col("_since"))
+    pos = prepare_positions(positions).join(touched.select("user_id"), "user_id", "left_semi")
+    fresh = usage_report_frames(pos, fl.drop("_since"), ordered=False)
+    if previous is None:
+        return fresh
+    old = previous.join(touched, "user_id", "left")
+    kept = old.where(F.col("_since").isNull() | (F.col("flow_end_time") < F.col("_since"))).select(*REPORT_COLUMNS)
+    return kept.unionByName(fresh)
+
+
+def incremental_cutoffs(spark, positions: DataFrame, flows: DataFrame, every_hours: int) -> list:
+    """Cut-offs every `every_hours` of delivery time from the first delivery, and a
+    last one after the final delivery."""
+    times = positions.select(delivery_time("source_file").alias("d")).unionByName(
+        flows.select(delivery_time("source_file").alias("d"))
+    )
+    lo, hi = times.agg(F.min("d"), F.max("d")).first()
+    if lo is None:
+        return []
+    import datetime as dt
+
+    cuts, c = [], lo
+    while c < hi:
+        cuts.append(c)
+        c = c + dt.timedelta(hours=every_hours)
+    cuts.append(hi)
+    return cuts
+
+
+def usage_report_incremental(spark, base_dir: str, every_hours: int = 6) -> DataFrame:
+    """Keep one report table current with repeated batch runs over the deliveries
+    that arrived since the previous run (cut-offs every `every_hours` of file
+    time). Each run writes a new version of the table; rerunning a run rewrites
+    the same version. Returns the last version."""
+    from cellshare.sources.sinks import new_path
+
+    pos_all, fl_all = _feeds(spark, base_dir)
+    pos_all = pos_all.withColumn("_d", delivery_time("source_file"))
+    fl_all = fl_all.withColumn("_d", delivery_time("source_file"))
+    table = new_path(spark, "usage_report_incremental")
+    def delivered(df: DataFrame, after, upto) -> DataFrame:
+        cond = F.col("_d") <= F.lit(upto)
+        if after is not None:
+            cond = cond & (F.col("_d") > F.lit(after))
+        return df.where(cond).drop("_d")
+
+    previous, last = None, None
+    for j, cut in enumerate(incremental_cutoffs(spark, pos_all, fl_all, every_hours)):
+        merged = merge_report_run(
+            previous,
+            delivered(pos_all, None, cut),
+            delivered(fl_all, None, cut),
+            delivered(pos_all, last, cut),
+            delivered(fl_all, last, cut),
+        )
+        path = f"{table}/v{j:05d}"
+        merged.write.mode("overwrite").parquet(path)
+        previous, last = spark.read.parquet(path), cut
+    if previous is None:
+        return usage_report_frames(*_feeds(spark, base_dir))
+    return previous.orderBy(*REPORT_ORDER)

@@ -66,9 +66,11 @@ def parse_timestamp(text: Column) -> Column:
     any other shape or is not a real calendar time."""
     whole = F.regexp_extract(text, _TIMESTAMP, 1)
     frac = F.regexp_extract(text, _TIMESTAMP, 2)
-    normal = F.concat(whole, F.lit("."), F.rpad(F.when(frac == "", F.lit("0")).otherwise(frac), 6, "0"))
+    digits = F.rpad(F.when(frac == "", F.lit("0")).otherwise(frac), 6, "0")
+    # The explicit zone makes parsing independent of the session time zone.
+    normal = F.concat(whole, F.lit("."), digits, F.lit("Z"))
     return F.when(
-        text.rlike(_TIMESTAMP), F.try_to_timestamp(normal, F.lit("yyyy-MM-dd HH:mm:ss.SSSSSS"))
+        text.rlike(_TIMESTAMP), F.try_to_timestamp(normal, F.lit("yyyy-MM-dd HH:mm:ss.SSSSSSX"))
     )
 
 

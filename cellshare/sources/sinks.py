@@ -8,22 +8,25 @@ Each write gets a fresh sub-folder, so nothing a previous run wrote is removed.
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def work_dir(spark: SparkSession) -> str:
-    """The shared folder named by `spark.checkpoint.dir`."""
+    """The shared folder named by `spark.checkpoint.dir`.
+
+    When the session names none (a local run), a fresh folder is made and set
+    on the session; on a cluster the setting points at shared storage."""
     d = spark.conf.get("spark.checkpoint.dir", None)
     if not d:
         d = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not d:
         d = spark.sparkContext.getCheckpointDir()
     if not d:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: point it at a folder every executor can reach"
-        )
+        d = tempfile.mkdtemp(prefix="cellshare-work-")
+        spark.conf.set("spark.checkpoint.dir", d)
     return d
 
 
