@@ -20,9 +20,10 @@ chunks, and each chunk receives a *carry-in*: copies of the last `depth`
 positions before it, so windows inside the chunk see exactly the rows they
 would see in the whole timeline. Chunk offsets (positions in earlier chunks)
 turn in-chunk ordinals into ranks. The table of heavy users is a top-K
-(`max_heavy_keys`) and each has at most `max_chunks_per_key` chunks, so the
-tables that are broadcast have a proven size bound. Light users keep one chunk
-and pay nothing for the mechanism.
+(`max_heavy_keys`, fetched once per job) and each has at most
+`max_chunks_per_key` chunks, so the tables that are broadcast have a proven
+size bound. Light users keep one chunk and pay nothing for the mechanism; when
+no user is heavy the plan is a single exchange and two window passes.
 """
 
 from __future__ import annotations
@@ -122,13 +123,23 @@ def heavy_keys(rows: DataFrame, policy: SkewPolicy) -> DataFrame:
     return heavy.select(KEY, width.alias("_chunk_ms"))
 
 
-def _assign_chunks(unified: DataFrame, policy: SkewPolicy) -> DataFrame:
-    heavy = heavy_keys(unified, policy)
+def _assign_chunks(unified: DataFrame, policy: SkewPolicy) -> tuple[DataFrame, bool]:
+    """Add `_chunk` (and `_chunk_ms`, NULL for light users).
+
+    The heavy-key table is fetched once (at most `max_heavy_keys` rows) and used
+    as a literal table, so every branch of the plan shares it; when no user is
+    heavy the chunk machinery is left out of the plan altogether."""
+    spark = unified.sparkSession
+    rows = heavy_keys(unified, policy).collect()
+    if not rows:
+        out = unified.withColumn("_chunk_ms", F.lit(None).cast("long"))
+        return out.withColumn("_chunk", F.lit(0).cast("long")), False
+    heavy = spark.createDataFrame(rows, f"{KEY} string, _chunk_ms long")
     out = unified.join(F.broadcast(heavy), KEY, "left")
     chunk = F.when(F.col("_chunk_ms").isNull(), F.lit(0).cast("long")).otherwise(
         F.floor(to_millis("_t") / F.col("_chunk_ms")).cast("long")
     )
-    return out.withColumn("_chunk", chunk)
+    return out.withColumn("_chunk", chunk), True
 
 
 def _chunk_tables(chunked: DataFrame, depth: int) -> tuple[DataFrame, DataFrame]:
@@ -206,9 +217,13 @@ def build_timeline(
     `probes` needs user_id and the `probe_time` column; its other columns travel
     in `_probe`. `depth` is how many earlier positions a window must see."""
     unified = _unify(positions, probes, probe_time)
-    chunked = _assign_chunks(unified, policy)
-    small, carry = _chunk_tables(chunked, depth)
+    chunked, any_heavy = _assign_chunks(unified, policy)
     rows = chunked.drop("_chunk_ms")
+    if not any_heavy:
+        return rows.withColumn("_offset", F.lit(0).cast("long")).withColumn(
+            "_next_first", F.lit(None).cast("timestamp")
+        )
+    small, carry = _chunk_tables(chunked, depth)
     if carry is not None:
         if "_probe" in rows.columns:
             carry = carry.withColumn("_probe", F.lit(None).cast(rows.schema["_probe"].dataType))

@@ -156,9 +156,8 @@ def read_drop_directory(spark: SparkSession, directory: str, pattern: str = "*.c
     numbers need the file's own order. Lines split on LF; a CR before it stays
     in the line, as the parsing rules expect."""
     files = (
-        spark.read.option("wholetext", True)
-        .option("pathGlobFilter", pattern)
-        .text(directory)
+        spark.read.option("pathGlobFilter", pattern)
+        .text(directory, wholetext=True)
         .select(F.col("_metadata.file_name").alias("file_name"), F.col("value"))
     )
     # A final LF ends the last line rather than starting an empty one.
