@@ -121,8 +121,12 @@ def flow_clock_usage(flows: DataFrame, width_ms: int = HALF_HOUR_MS) -> DataFram
     x = x.withColumn("_flow_ms", diff_ms("flow_end_time", "flow_start_time"))
     x = split_by_clock(x, "flow_start_time", "flow_end_time", width_ms=width_ms, max_buckets=None)
     x = with_prorated(x, "bytes", "_flow_ms")
+    order = ["interval_start_time", "interval_end_time", "flow_start_time", "bytes", "interval_bytes"]
     x = running_total(
-        x, "interval_bytes", ["user_id", "flow_id", "flow_end_time"], ["interval_start_time"]
+        x,
+        "interval_bytes",
+        ["user_id", "flow_id", "flow_end_time"],
+        [F.col(c).asc_nulls_first() for c in order],
     )
     return x.select(
         "flow_id",

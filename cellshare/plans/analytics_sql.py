@@ -61,6 +61,6 @@ b AS (
 )
 SELECT flow_id, user_id, {_ts('s')} AS flow_start_time, {_ts('e')} AS flow_end_time, bytes,
        {_ts('ps')} AS interval_start_time, {_ts('pe')} AS interval_end_time, ib AS interval_bytes,
-       CAST(sum(ib) OVER (PARTITION BY user_id, flow_id, e ORDER BY ps
+       CAST(sum(ib) OVER (PARTITION BY user_id, flow_id, e ORDER BY ps, pe, s, bytes NULLS FIRST, ib NULLS FIRST
             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS cumulative_bytes
 FROM b"""

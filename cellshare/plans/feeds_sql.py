@@ -59,3 +59,31 @@ USAGE_REPORT_FROM_FILES_SQL = (
     .replace("FROM cell_reports", f"FROM ({POSITION_FEED_INGEST_SQL}) cr")
     .replace("FROM data_flows", f"FROM ({FLOW_FEED_INGEST_SQL}) df")
 )
+
+
+def _csv_ts(c: str) -> str:
+    ms = f"CAST(epoch_us({c}) // 1000 % 1000 AS VARCHAR)"
+    frac = f"coalesce(nullif(rtrim(lpad({ms}, 3, '0'), '0'), ''), '0')"
+    return f"strftime({c}, '%Y-%m-%d %H:%M:%S') || '.' || {frac}"
+
+
+def _csv_field(expr: str) -> str:
+    return f"coalesce('''' || replace({expr}, '''', '''''') || '''', '')"
+
+
+_CSV_COLUMNS = [
+    ("rowtime", True), ("flow_id", False), ("flow_start_time", True), ("flow_end_time", True),
+    ("flow_bytes", False), ("user_id", False), ("cell_id", False), ("flow_interval", False),
+    ("interval_start_time", True), ("interval_end_time", True), ("interval_bytes", False),
+    ("cumulative_bytes", False),
+]
+
+REPORT_CSV_EXPORT_SQL = (
+    "SELECT '''ROWTIME'',''flow_id'',''flow_start_time'',''flow_end_time'',''flow_bytes'',''user_id'',"
+    "''cell_id'',''flow_interval'',''interval_start_time'',''interval_end_time'',''interval_bytes'',"
+    "''cumulative_bytes''' AS line\nUNION ALL\nSELECT "
+    + " || ',' || ".join(
+        _csv_field(_csv_ts(c) if is_ts else f"CAST({c} AS VARCHAR)") for c, is_ts in _CSV_COLUMNS
+    )
+    + f" AS line FROM ({report_sql()}) r"
+)

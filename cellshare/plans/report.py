@@ -42,6 +42,19 @@ SLICE_COLUMNS = [
 
 REPORT_ORDER = ["rowtime", "flow_id", "interval_start_time"]
 
+# Order of slices within a flow for the running total. Slices of one flow row
+# never share a start; the later keys only make ties between different rows
+# that share (user_id, flow_id, flow_end_time) deterministic.
+SLICE_ORDER = [
+    "interval_start_time",
+    "interval_end_time",
+    "flow_interval",
+    "flow_start_time",
+    "flow_bytes",
+    "interval_bytes",
+    "cell_id",
+]
+
 
 def slices_from_sub_flows(
     sub: DataFrame, *, width_ms: int = HALF_HOUR_MS, max_buckets: int | None = 8
@@ -76,7 +89,7 @@ def report_from_slices(slices: DataFrame, *, ordered: bool = True) -> DataFrame:
         x,
         "interval_bytes",
         ["user_id", "flow_id", "flow_end_time"],
-        ["interval_start_time", "interval_end_time", "flow_interval"],
+        [F.col(c).asc_nulls_first() for c in SLICE_ORDER],
     )
     x = x.withColumn("rowtime", F.col("flow_end_time")).select(*REPORT_COLUMNS)
     if ordered:

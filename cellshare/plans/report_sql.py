@@ -95,7 +95,8 @@ SELECT {_ts('e')} AS rowtime, flow_id, {_ts('s')} AS flow_start_time, {_ts('e')}
        {_ts('ps')} AS interval_start_time, {_ts('pe')} AS interval_end_time,
        interval_bytes,
        CAST(sum(interval_bytes) OVER (PARTITION BY user_id, flow_id, e ORDER BY ps, pe,
-            flow_id || '-' || CAST(slot AS VARCHAR) || '-' || CAST(k AS VARCHAR)
+            flow_id || '-' || CAST(slot AS VARCHAR) || '-' || CAST(k AS VARCHAR) NULLS FIRST,
+            s, bytes NULLS FIRST, interval_bytes NULLS FIRST, cell_id NULLS FIRST
             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS cumulative_bytes
 FROM (
   SELECT *, CAST(round(CAST(bytes AS DOUBLE) * CAST(pe - ps AS DOUBLE) / CAST(e - s AS DOUBLE)) AS BIGINT)
@@ -167,6 +168,7 @@ SUB_FLOW_REPORT_SQL = f"""
 SELECT flow_end_time AS rowtime, flow_id, flow_start_time, flow_end_time, flow_bytes, user_id, cell_id,
        flow_interval, interval_start_time, interval_end_time, interval_bytes,
        CAST(sum(interval_bytes) OVER (PARTITION BY user_id, flow_id, flow_end_time
-            ORDER BY interval_start_time, interval_end_time, flow_interval
+            ORDER BY interval_start_time, interval_end_time, flow_interval NULLS FIRST,
+                     flow_start_time, flow_bytes NULLS FIRST, interval_bytes NULLS FIRST, cell_id NULLS FIRST
             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS cumulative_bytes
 FROM ({SUB_FLOW_SLICES_SQL}) s"""
