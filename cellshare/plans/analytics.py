@@ -144,3 +144,50 @@ def flow_clock_usage(flows: DataFrame, width_ms: int = HALF_HOUR_MS) -> DataFram
 def flow_half_hour_usage(spark, base_dir: str) -> DataFrame:
     """Every flow cut at clock half hours, cell aside, with bytes shared by duration."""
     return flow_clock_usage(read_flows(spark, base_dir))
+
+
+def user_load(slices: DataFrame, width_ms: int = HALF_HOUR_MS) -> DataFrame:
+    """Attributed bytes per user and clock bucket: total, slice count and the
+    number of distinct cells the bytes were attributed to."""
+    x = slices.withColumn("period_start", floor_to("interval_start_time", width_ms))
+    return x.groupBy("user_id", "period_start").agg(
+        F.sum("interval_bytes").cast("long").alias("total_bytes"),
+        F.count(F.lit(1)).alias("slices"),
+        F.countDistinct("cell_id").alias("cells"),
+    )
+
+
+def user_half_hour_usage(spark, base_dir: str) -> DataFrame:
+    """Bytes attributed per subscriber and half hour (the per-user view of the
+    cell load), for usage and billing checks."""
+    return user_load(report_slices(spark, base_dir))
+
+
+def handovers(positions: DataFrame, width_ms: int = HALF_HOUR_MS) -> DataFrame:
+    """Moves between cells: for each position whose user's previous position (in
+    timeline order, any age) was in another cell, one move from that cell to this
+    one, counted per clock bucket of the arrival. Positions with an unknown cell
+    on either side are not moves.
+
+    The previous position comes from the keyed history with depth 2, so a heavy
+    user is spread over chunks like everywhere else."""
+    from cellshare.operators.asof import position_history
+
+    hist = position_history(prepare_positions(positions), depth=2, horizon_ms=None)
+    prev = F.get(F.col("history"), 1)["cell_id"]
+    moves = hist.where(prev.isNotNull() & F.col("cell_id").isNotNull() & (prev != F.col("cell_id")))
+    moves = moves.select(
+        prev.alias("from_cell"),
+        F.col("cell_id").alias("to_cell"),
+        floor_to("arrival_time", width_ms).alias("period_start"),
+        "user_id",
+    )
+    return moves.groupBy("from_cell", "to_cell", "period_start").agg(
+        F.count(F.lit(1)).alias("moves"), F.countDistinct("user_id").alias("users")
+    )
+
+
+def cell_handover_counts(spark, base_dir: str) -> DataFrame:
+    """Cell-to-cell moves per half hour from consecutive position reports: the
+    mobility load next to the data load."""
+    return handovers(read_positions(spark, base_dir))

@@ -64,3 +64,22 @@ SELECT flow_id, user_id, {_ts('s')} AS flow_start_time, {_ts('e')} AS flow_end_t
        CAST(sum(ib) OVER (PARTITION BY user_id, flow_id, e ORDER BY ps, pe, s, bytes NULLS FIRST, ib NULLS FIRST
             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS cumulative_bytes
 FROM b"""
+
+USER_HALF_HOUR_USAGE_SQL = f"""
+SELECT user_id, {_ts('p')} AS period_start, CAST(sum(interval_bytes) AS BIGINT) AS total_bytes,
+       count(*) AS slices, count(DISTINCT cell_id) AS cells
+FROM (SELECT *, epoch_us(interval_start_time) // 1000 - (epoch_us(interval_start_time) // 1000) % 1800000 AS p
+      FROM ({USAGE_REPORT_SQL}) r) x
+GROUP BY user_id, p"""
+
+CELL_HANDOVER_COUNTS_SQL = f"""
+WITH p AS (
+  SELECT user_id, cell_id, {_ms('arrival_time')} AS a,
+         lag(cell_id) OVER (PARTITION BY user_id
+                            ORDER BY {_ms('arrival_time')}, cell_id NULLS FIRST, source_file) AS prev
+  FROM cell_reports WHERE user_id IS NOT NULL AND arrival_time IS NOT NULL
+)
+SELECT prev AS from_cell, cell_id AS to_cell, {_ts('a - a % 1800000')} AS period_start,
+       count(*) AS moves, count(DISTINCT user_id) AS users
+FROM p WHERE prev IS NOT NULL AND cell_id IS NOT NULL AND prev <> cell_id
+GROUP BY prev, cell_id, a - a % 1800000"""

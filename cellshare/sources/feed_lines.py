@@ -164,3 +164,31 @@ def read_drop_directory(spark: SparkSession, directory: str, pattern: str = "*.c
     text = F.regexp_replace(F.col("value"), r"\n\z", "")
     lines = files.select("file_name", F.posexplode(F.split(text, "\n")).alias("_i", "line"))
     return lines.select("file_name", (F.col("_i") + 1).cast("int").alias("line_no"), "line")
+
+
+def read_positions_csv(spark: SparkSession, directory: str, pattern: str = "cp_*.csv") -> DataFrame:
+    """Position CSV files of a drop folder, parsed with the declared schema
+    (accepted rows only; `rejected_lines` on the same lines gives the rest)."""
+    return position_lines(read_drop_directory(spark, directory, pattern))
+
+
+def read_flows_csv(spark: SparkSession, directory: str, pattern: str = "flow_*.csv") -> DataFrame:
+    """Flow CSV files of a drop folder, parsed with the declared schema."""
+    return flow_lines(read_drop_directory(spark, directory, pattern))
+
+
+def stream_drop_directory(
+    spark: SparkSession, directory: str, pattern: str = "*.csv", files_per_trigger: int = 100
+) -> DataFrame:
+    """A drop folder as a stream of lines: each new file is read once, whole, and
+    split into (file_name, line_no, line) rows; feed it to `position_lines`,
+    `flow_lines` and `rejected_lines` in `foreachBatch`."""
+    files = (
+        spark.readStream.option("pathGlobFilter", pattern)
+        .option("maxFilesPerTrigger", files_per_trigger)
+        .text(directory, wholetext=True)
+        .select(F.col("_metadata.file_name").alias("file_name"), F.col("value"))
+    )
+    text = F.regexp_replace(F.col("value"), r"\n\z", "")
+    lines = files.select("file_name", F.posexplode(F.split(text, "\n")).alias("_i", "line"))
+    return lines.select("file_name", (F.col("_i") + 1).cast("int").alias("line_no"), "line")
