@@ -8,9 +8,9 @@ The report composes the operators in three stages:
    duration (`slices_from_sub_flows`);
 3. add the running total per flow and order the rows (`report_from_slices`).
 
-Stage 3 range-partitions on (flow_end_time, flow_id): that one exchange serves
-both the running-total window (clustered on user, flow and end time) and the
-required output order, which a window followed by `orderBy` would pay twice.
+The written report is stored unordered and sorted when read back: the range
+exchange that orders it then samples a plain scan instead of re-running the
+timeline stage.
 """
 
 from __future__ import annotations
@@ -80,20 +80,21 @@ def slices_from_sub_flows(
 
 def report_from_slices(slices: DataFrame, *, ordered: bool = True) -> DataFrame:
     """Running total of interval_bytes per (user_id, flow_id, flow_end_time) in
-    order of the slice, rowtime = flow_end_time, rows ordered by rowtime,
-    flow_id, interval_start_time."""
-    x = slices
-    if ordered:
-        x = x.repartitionByRange("flow_end_time", "flow_id")
+    order of the slice, rowtime = flow_end_time; with `ordered`, rows sorted by
+    rowtime, flow_id, interval_start_time.
+
+    The running total clusters on (user_id, flow_id, flow_end_time) with a hash
+    exchange; the global order is a separate range exchange whose sampling pass
+    re-runs only that cheap window stage, not the timeline stage before it."""
     x = running_total(
-        x,
+        slices,
         "interval_bytes",
         ["user_id", "flow_id", "flow_end_time"],
         [F.col(c).asc_nulls_first() for c in SLICE_ORDER],
     )
     x = x.withColumn("rowtime", F.col("flow_end_time")).select(*REPORT_COLUMNS)
     if ordered:
-        x = x.sortWithinPartitions(*REPORT_ORDER)
+        x = x.orderBy(*REPORT_ORDER)
     return x
 
 
@@ -197,7 +198,8 @@ def usage_report(spark, base_dir: str) -> DataFrame:
     it read back, in order rowtime, flow_id, interval_start_time."""
     from cellshare.sources.sinks import write_and_read
 
-    written = write_and_read(usage_report_unwritten(spark, base_dir), "usage_report")
+    pos, fl = _feeds(spark, base_dir)
+    written = write_and_read(usage_report_frames(pos, fl, ordered=False), "usage_report")
     return written.orderBy(*REPORT_ORDER)
 
 
@@ -370,32 +372,59 @@ def incremental_cutoffs(spark, positions: DataFrame, flows: DataFrame, every_hou
 def usage_report_incremental(spark, base_dir: str, every_hours: int = 6) -> DataFrame:
     """Keep one report table current with repeated batch runs over the deliveries
     that arrived since the previous run (cut-offs every `every_hours` of file
-    time). Each run writes a new version of the table; rerunning a run rewrites
-    the same version. Returns the last version."""
+    time), and return the table after the last run.
+
+    The table is partitioned by the UTC day of `flow_end_time`. A run can only
+    change flows that end at or after the earliest new event of a touched user,
+    so it rewrites just the days from that point on (dynamic partition
+    overwrite), staging them first because a path cannot be overwritten while
+    it is read. Rerunning a run leaves the table as it was."""
+    from cellshare.functions.timefns import utc_wall_clock
     from cellshare.sources.sinks import new_path
+    from cellshare.sources.schemas import REPORT
 
     pos_all, fl_all = _feeds(spark, base_dir)
     pos_all = pos_all.withColumn("_d", delivery_time("source_file"))
     fl_all = fl_all.withColumn("_d", delivery_time("source_file"))
     table = new_path(spark, "usage_report_incremental")
+    table_schema = REPORT.simpleString()[len("struct<"):-1].replace(":", " ") + ", day date"
+    day_of = F.to_date(utc_wall_clock("flow_end_time"))
+
     def delivered(df: DataFrame, after, upto) -> DataFrame:
         cond = F.col("_d") <= F.lit(upto)
         if after is not None:
             cond = cond & (F.col("_d") > F.lit(after))
         return df.where(cond).drop("_d")
 
-    previous, last = None, None
+    written, last = False, None
     for j, cut in enumerate(incremental_cutoffs(spark, pos_all, fl_all, every_hours)):
+        new_pos, new_fl = delivered(pos_all, last, cut), delivered(fl_all, last, cut)
+        last = cut
+        since = (
+            prepare_positions(new_pos).select(F.col("arrival_time").alias("_t"))
+            .unionByName(prepare_flows(new_fl).select(F.col("flow_end_time").alias("_t")))
+            .agg(F.min(F.to_date(utc_wall_clock("_t"))))
+            .first()[0]
+        )
+        if since is None:
+            continue
+        previous = None
+        if written:
+            previous = spark.read.schema(table_schema).parquet(table).where(F.col("day") >= F.lit(since))
+            previous = previous.drop("day")
         merged = merge_report_run(
-            previous,
-            delivered(pos_all, None, cut),
-            delivered(fl_all, None, cut),
-            delivered(pos_all, last, cut),
-            delivered(fl_all, last, cut),
+            previous, delivered(pos_all, None, cut), delivered(fl_all, None, cut), new_pos, new_fl
+        ).withColumn("day", day_of)
+        stage = new_path(spark, "usage_report_incremental_stage")
+        merged.write.partitionBy("day").parquet(stage)
+        (
+            spark.read.schema(table_schema).parquet(stage)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("day")
+            .parquet(table)
         )
-        path = f"{table}/v{j:05d}"
-        merged.write.mode("overwrite").parquet(path)
-        previous, last = spark.read.parquet(path), cut
-    if previous is None:
+        written = True
+    if not written:
         return usage_report_frames(*_feeds(spark, base_dir))
-    return previous.orderBy(*REPORT_ORDER)
+    return spark.read.schema(table_schema).parquet(table).select(*REPORT_COLUMNS).orderBy(*REPORT_ORDER)

@@ -21,7 +21,9 @@ def test_report_plan_has_no_cartesian_product_or_python(spark):
 def test_daily_report_pushes_the_day_filter_to_the_scan(spark):
     df = report.report_for_day(spark, os.path.join(data_root(), "sf0.001"), "2024-03-06")
     plan = _plan(df)
-    assert "PushedFilters: [IsNotNull(flow_end_time), GreaterThanOrEqual(flow_end_time" in plan
+    pushed = [line for line in plan.split("\n") if "PushedFilters" in line]
+    assert any("GreaterThanOrEqual(flow_end_time" in line for line in pushed)
+    assert any("LessThan(arrival_time" in line for line in pushed)
 
 
 def test_history_scan_reads_only_needed_columns(spark):
