@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cellshare.functions.timefns import DAY_MS, diff_ms, to_millis
 from cellshare.operators.timeline import (
+    CHUNK,
     DEFAULT_POLICY,
     KEY,
     SkewPolicy,
@@ -58,6 +59,7 @@ def flows_with_history(
     horizon_ms: int | None = DAY_MS,
     tolerance_ms: int | None = None,
     keep_unmatched: bool = False,
+    keep_chunk: bool = False,
     policy: SkewPolicy = DEFAULT_POLICY,
 ) -> DataFrame:
     """As-of join of flows to positions, with the history of the match.
@@ -68,7 +70,12 @@ def flows_with_history(
     within `horizon_ms` of slot 0. With `tolerance_ms`, slot 0 must also be at
     most that much older than the flow's end. Flows without slot 0 are dropped,
     or kept with an empty history when `keep_unmatched`. All flow columns are
-    kept."""
+    kept.
+
+    The output stays partitioned by the timeline's `(user_id, chunk)`, since
+    `user_id` is the timeline key itself. With `keep_chunk` the chunk is kept as
+    column `CHUNK`; a later window on `(user_id, CHUNK, ...)` then needs no new
+    exchange (a flow's chunk is a function of its user and end time)."""
     tl = build_timeline(positions, flows, "flow_end_time", depth=depth, policy=policy)
     tl = with_history(with_position_count(tl), depth)
     matched = F.col("_n") > 0
@@ -81,7 +88,11 @@ def flows_with_history(
         hist = F.when(matched, hist).otherwise(F.array().cast("array<struct<cell_id:string,arrival_time:timestamp>>"))
     else:
         out = out.where(matched)
-    return out.select("_probe.*", hist.alias("history"))
+    flow_cols = [
+        F.col(KEY) if c == KEY else F.col(f"_probe.{c}").alias(c) for c in flows.columns
+    ]
+    chunk = [F.col("_chunk").alias(CHUNK)] if keep_chunk else []
+    return out.select(*flow_cols, hist.alias("history"), *chunk)
 
 
 def latest_position(

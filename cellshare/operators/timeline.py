@@ -36,6 +36,9 @@ from pyspark.sql import functions as F
 from cellshare.functions.timefns import to_millis
 
 KEY = "user_id"
+# Column that carries a row's timeline chunk out of the timeline, for later
+# windows that can reuse the `(user_id, chunk)` partitioning.
+CHUNK = "timeline_chunk"
 
 
 @dataclass(frozen=True)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cellshare.functions.timefns import DAY_MS, diff_ms
 from cellshare.operators.asof import flows_with_history, ranked_positions_and_probes
-from cellshare.operators.timeline import DEFAULT_POLICY, KEY, SkewPolicy
+from cellshare.operators.timeline import CHUNK, DEFAULT_POLICY, KEY, SkewPolicy
 from cellshare.sources.schemas import SUB_FLOW_COLUMNS
 
 _FLOW_KEY = ["user_id", "flow_id", "flow_start_time", "flow_end_time", "bytes"]
@@ -38,15 +38,19 @@ def _sub_flow_columns(
 
 
 def explode_history(flows_hist: DataFrame) -> DataFrame:
-    """One sub-flow row per element of each flow's `history` (newest first)."""
+    """One sub-flow row per element of each flow's `history` (newest first).
+
+    A timeline chunk column (`CHUNK`) on the input is kept."""
     x = flows_hist.select("*", F.posexplode("history").alias("_slot", "_visit"))
     departure = F.when(F.col("_slot") == 0, F.col("flow_end_time")).otherwise(
         F.element_at("history", F.col("_slot"))["arrival_time"]
     )
+    extra = [CHUNK] if CHUNK in flows_hist.columns else []
     return x.select(
         *_sub_flow_columns(
             F.col("_slot"), F.col("_visit.cell_id"), F.col("_visit.arrival_time"), departure
-        )
+        ),
+        *extra,
     )
 
 
@@ -57,13 +61,21 @@ def sub_flows(
     depth: int = 20,
     horizon_ms: int | None = DAY_MS,
     tolerance_ms: int | None = None,
+    keep_chunk: bool = False,
     policy: SkewPolicy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Every slot of every matched flow, inverted and empty visits included.
 
-    Inputs are prepared positions and flows; output has the sub-flow columns."""
+    Inputs are prepared positions and flows; output has the sub-flow columns,
+    and the timeline chunk (`CHUNK`) with `keep_chunk`."""
     fh = flows_with_history(
-        positions, flows, depth=depth, horizon_ms=horizon_ms, tolerance_ms=tolerance_ms, policy=policy
+        positions,
+        flows,
+        depth=depth,
+        horizon_ms=horizon_ms,
+        tolerance_ms=tolerance_ms,
+        keep_chunk=keep_chunk,
+        policy=policy,
     )
     return explode_history(fh)
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from cellshare.functions.timefns import DAY_MS, HALF_HOUR_MS
 from cellshare.operators.slicing import running_total, split_by_clock, with_prorated
-from cellshare.operators.timeline import DEFAULT_POLICY, SkewPolicy
+from cellshare.operators.timeline import CHUNK, DEFAULT_POLICY, SkewPolicy
 from cellshare.operators.visits import positive_visits, sub_flows, uncapped_visits
 from cellshare.sources.schemas import REPORT_COLUMNS
 from cellshare.sources.tables import prepare_flows, prepare_positions
@@ -62,7 +62,7 @@ def slices_from_sub_flows(
     """Cut sub-flows at clock buckets and prorate `flow_bytes` by `flow_ms`.
 
     Inverted and empty sub-flows yield nothing; `flow_interval` is
-    `<sub_flow_id>-<bucket>`."""
+    `<sub_flow_id>-<bucket>`. A timeline chunk column (`CHUNK`) is kept."""
     x = split_by_clock(
         sub,
         "sub_flow_start_time",
@@ -75,7 +75,7 @@ def slices_from_sub_flows(
         "flow_interval", F.concat(F.col("sub_flow_id"), F.lit("-"), F.col("_k").cast("string"))
     )
     x = with_prorated(x, "flow_bytes", "flow_ms")
-    return x.select(*SLICE_COLUMNS)
+    return x.select(*SLICE_COLUMNS, *([CHUNK] if CHUNK in sub.columns else []))
 
 
 def report_from_slices(slices: DataFrame, *, ordered: bool = True) -> DataFrame:
@@ -83,13 +83,19 @@ def report_from_slices(slices: DataFrame, *, ordered: bool = True) -> DataFrame:
     order of the slice, rowtime = flow_end_time; with `ordered`, rows sorted by
     rowtime, flow_id, interval_start_time.
 
-    The running total clusters on (user_id, flow_id, flow_end_time) with a hash
-    exchange; the global order is a separate range exchange whose sampling pass
-    re-runs only that cheap window stage, not the timeline stage before it."""
+    The running total clusters on (user_id, flow_id, flow_end_time). When the
+    slices carry their timeline chunk (`CHUNK`), the window also partitions by
+    it: a flow's chunk follows from its user and end time, so the groups are
+    the same, and the rows are already clustered that way by the timeline's
+    exchange, so no new shuffle is planned. The global order is a separate
+    range exchange."""
+    partition = ["user_id", "flow_id", "flow_end_time"]
+    if CHUNK in slices.columns:
+        partition = ["user_id", CHUNK, "flow_id", "flow_end_time"]
     x = running_total(
         slices,
         "interval_bytes",
-        ["user_id", "flow_id", "flow_end_time"],
+        partition,
         [F.col(c).asc_nulls_first() for c in SLICE_ORDER],
     )
     x = x.withColumn("rowtime", F.col("flow_end_time")).select(*REPORT_COLUMNS)
@@ -127,7 +133,13 @@ def usage_report_frames(
             raise ValueError("an unbounded depth needs horizon_ms=None and tolerance_ms=None")
         visits = positive_visits(
             sub_flows(
-                pos, fl, depth=depth, horizon_ms=horizon_ms, tolerance_ms=tolerance_ms, policy=policy
+                pos,
+                fl,
+                depth=depth,
+                horizon_ms=horizon_ms,
+                tolerance_ms=tolerance_ms,
+                keep_chunk=True,
+                policy=policy,
             )
         )
     slices = slices_from_sub_flows(visits, width_ms=width_ms, max_buckets=max_buckets)

@@ -30,12 +30,14 @@ def _norm(v):
     return v
 
 
-def duckdb_rows(base_dir: str, sql: str, tables=("cell_reports", "data_flows", "sub_flows", "feed_files")):
+def duckdb_rows(base_dir: str, sql: str):
+    """Run `sql` with every `<table>.parquet` of `base_dir` registered as a view."""
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for t in tables:
-        p = os.path.join(base_dir, f"{t}.parquet")
-        if os.path.exists(p):
+    for name in sorted(os.listdir(base_dir)):
+        if name.endswith(".parquet"):
+            t = name[: -len(".parquet")]
+            p = os.path.join(base_dir, name)
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{p}')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]

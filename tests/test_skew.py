@@ -7,6 +7,7 @@ import os
 from cellshare.operators import asof
 from cellshare.operators.timeline import SkewPolicy, heavy_keys
 from cellshare.operators.visits import sub_flows, uncapped_visits
+from cellshare.plans.report import usage_report_frames
 from cellshare.sources.tables import prepare_flows, prepare_positions, read_flows, read_positions
 from tests.compare import _norm
 from tests.conftest import data_root
@@ -51,3 +52,11 @@ def test_chunked_asof_and_dwell_equal_plain(spark):
 def test_chunked_uncapped_equals_plain(spark):
     pos, fl = _feeds(spark, "odd")
     assert _bag(uncapped_visits(pos, fl, TINY)) == _bag(uncapped_visits(pos, fl))
+
+
+def test_chunked_report_equals_plain(spark):
+    """The running total partitions by timeline chunk when the report is cut
+    into chunks; totals must still run over each whole flow, copies included."""
+    pos, fl = _feeds(spark, "odd")
+    chunked = usage_report_frames(pos, fl, ordered=False, policy=TINY)
+    assert _bag(chunked) == _bag(usage_report_frames(pos, fl, ordered=False))
