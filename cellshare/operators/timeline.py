@@ -20,10 +20,14 @@ chunks, and each chunk receives a *carry-in*: copies of the last `depth`
 positions before it, so windows inside the chunk see exactly the rows they
 would see in the whole timeline. Chunk offsets (positions in earlier chunks)
 turn in-chunk ordinals into ranks. The table of heavy users is a top-K
-(`max_heavy_keys`, fetched once per job) and each has at most
-`max_chunks_per_key` chunks, so the tables that are broadcast have a proven
-size bound. Light users keep one chunk and pay nothing for the mechanism; when
-no user is heavy the plan is a single exchange and two window passes.
+(`max_heavy_keys`, fetched once per job) and is the only table broadcast by
+hint: its size is bounded by construction. The per-chunk table (offsets and
+next arrivals) has about `rows / rows_per_chunk` rows, so it grows with the
+data; it is joined on `(user_id, chunk)`, the key of the windows' exchange, so
+the join shares that exchange, and adaptive execution broadcasts it only when
+its measured size is under the broadcast threshold. Light users keep one chunk
+and pay nothing for the mechanism; when no user is heavy the plan is a single
+exchange and two window passes.
 """
 
 from __future__ import annotations
@@ -50,11 +54,13 @@ class SkewPolicy:
     max_heavy_keys: at most this many users are split (the heaviest ones). Every
         other user has fewer rows than the lightest split user.
     max_chunks_per_key: upper bound on chunks per user; chunks widen to respect it.
+        The default is high enough that a user holding a third of 10^12 rows
+        still gets chunks of about `rows_per_chunk` rows.
     """
 
     rows_per_chunk: int = 2_000_000
-    max_heavy_keys: int = 256
-    max_chunks_per_key: int = 1024
+    max_heavy_keys: int = 4096
+    max_chunks_per_key: int = 1 << 20
 
 
 DEFAULT_POLICY = SkewPolicy()
@@ -231,7 +237,7 @@ def build_timeline(
         if "_probe" in rows.columns:
             carry = carry.withColumn("_probe", F.lit(None).cast(rows.schema["_probe"].dataType))
         rows = rows.unionByName(carry)
-    rows = rows.join(F.broadcast(small), [KEY, "_chunk"], "left")
+    rows = rows.join(small, [KEY, "_chunk"], "left")
     return rows.withColumn("_offset", F.coalesce("_offset", F.lit(0).cast("long")))
 
 
