@@ -56,11 +56,17 @@ class SkewPolicy:
     max_chunks_per_key: upper bound on chunks per user; chunks widen to respect it.
         The default is high enough that a user holding a third of 10^12 rows
         still gets chunks of about `rows_per_chunk` rows.
+    sampled_rows_per_chunk: heavy users are found from a Bernoulli sample that
+        keeps about this many rows of every `rows_per_chunk` (all rows when
+        `rows_per_chunk` is smaller). The sample only decides which users are
+        cut and how wide their chunks are; every row is still processed, and
+        the result is the same for any choice of users.
     """
 
     rows_per_chunk: int = 2_000_000
     max_heavy_keys: int = 4096
     max_chunks_per_key: int = 1 << 20
+    sampled_rows_per_chunk: int = 1000
 
 
 DEFAULT_POLICY = SkewPolicy()
@@ -113,10 +119,14 @@ def heavy_keys(rows: DataFrame, policy: SkewPolicy) -> DataFrame:
     with the chunk width in milliseconds chosen for each.
 
     The result has at most `max_heavy_keys` rows by construction, so it can be
-    broadcast; it is computed lazily from a partial aggregation."""
+    broadcast. Row counts are estimated from a sample (see `SkewPolicy`): a
+    user with `rows_per_chunk` rows has about `sampled_rows_per_chunk` sampled
+    rows, so its estimate is within a few percent."""
     ms = to_millis("_t")
-    stats = rows.groupBy(KEY).agg(
-        F.count(F.lit(1)).alias("_rows"), F.min(ms).alias("_lo"), F.max(ms).alias("_hi")
+    fraction = min(1.0, policy.sampled_rows_per_chunk / policy.rows_per_chunk)
+    src = rows if fraction >= 1.0 else rows.sample(fraction=fraction, seed=17)
+    stats = src.groupBy(KEY).agg(
+        (F.count(F.lit(1)) / F.lit(fraction)).alias("_rows"), F.min(ms).alias("_lo"), F.max(ms).alias("_hi")
     )
     heavy = (
         stats.where(F.col("_rows") > F.lit(policy.rows_per_chunk))

@@ -60,3 +60,20 @@ def test_chunked_report_equals_plain(spark):
     pos, fl = _feeds(spark, "odd")
     chunked = usage_report_frames(pos, fl, ordered=False, policy=TINY)
     assert _bag(chunked) == _bag(usage_report_frames(pos, fl, ordered=False))
+
+
+def test_sampled_detection_finds_clearly_heavy_users(spark):
+    pos, _ = _feeds(spark, "sf0.001")
+    rows = pos.selectExpr("user_id", "arrival_time AS _t")
+    sampled = SkewPolicy(rows_per_chunk=100, sampled_rows_per_chunk=25)
+    found = {r.user_id for r in heavy_keys(rows, sampled).collect()}
+    counts = rows.groupBy("user_id").count().collect()
+    clearly_heavy = {r.user_id for r in counts if r["count"] > 3 * sampled.rows_per_chunk}
+    assert clearly_heavy <= found
+
+
+def test_sampled_chunking_equals_plain(spark):
+    pos, fl = _feeds(spark, "odd")
+    sampled = SkewPolicy(rows_per_chunk=40, sampled_rows_per_chunk=10, max_chunks_per_key=64)
+    assert _bag(sub_flows(pos, fl, policy=sampled)) == _bag(sub_flows(pos, fl))
+    assert _bag(uncapped_visits(pos, fl, sampled)) == _bag(uncapped_visits(pos, fl))
