@@ -87,6 +87,61 @@ def flow_allocation_reconciliation(spark, base_dir: str) -> DataFrame:
     return allocation_per_flow(flows_with_history(pos, fl, keep_unmatched=True))
 
 
+def cell_dwell_per_flow(flows_hist: DataFrame) -> DataFrame:
+    """For each flow row with its `history`: one row per distinct cell of its
+    positive visits, with the number of visits merged, their total time
+    (`dwell_ms`) and that time's share of the flow (`dwell_share`).
+
+    Visits are the report's (slot i runs from `max(arrival_i, start)` to the
+    next newer arrival, the flow's end for slot 0); repeated visits of one cell
+    are merged, an unknown cell counts as one cell. The work stays inside the
+    row (at most `depth` visits), so copies of a flow need no identity and the
+    rows keep the timeline's partitioning. Shares add up to the part of the
+    flow the positions cover; flows with no positive visit give no rows."""
+    h = F.col("history")
+    s, e = F.col("flow_start_time"), F.col("flow_end_time")
+    idx = F.when(F.size(h) > 0, F.sequence(F.lit(0), F.size(h) - 1)).otherwise(F.array().cast("array<int>"))
+
+    def visit(i):
+        start = F.greatest(F.get(h, i)["arrival_time"], s)
+        end = F.when(i == 0, e).otherwise(F.get(h, i - 1)["arrival_time"])
+        return F.struct(F.get(h, i)["cell_id"].alias("cell_id"), diff_ms(end, start).alias("ms"))
+
+    visits = F.filter(F.transform(idx, visit), lambda v: v["ms"] > 0)
+    cells = F.array_distinct(F.transform(visits, lambda v: v["cell_id"]))
+
+    def per_cell(c):
+        mine = F.filter(visits, lambda v: v["cell_id"].eqNullSafe(c))
+        dwell = F.aggregate(mine, F.lit(0).cast("long"), lambda acc, v: acc + v["ms"])
+        return F.struct(c.alias("cell_id"), F.size(mine).alias("visits"), dwell.alias("dwell_ms"))
+
+    flow_ms = diff_ms(e, s)
+    x = flows_hist.select(
+        "user_id", "flow_id", "flow_start_time", "flow_end_time",
+        flow_ms.alias("flow_ms"),
+        F.explode(F.transform(cells, per_cell)).alias("_c"),
+    )
+    return x.select(
+        "user_id",
+        "flow_id",
+        "flow_start_time",
+        "flow_end_time",
+        "flow_ms",
+        F.col("_c.cell_id").alias("cell_id"),
+        F.col("_c.visits").alias("visits"),
+        F.col("_c.dwell_ms").alias("dwell_ms"),
+        (F.col("_c.dwell_ms").cast("double") / F.col("flow_ms").cast("double")).alias("dwell_share"),
+    )
+
+
+def flow_cell_dwell_share(spark, base_dir: str) -> DataFrame:
+    """For each flow the report places, the share of its duration spent in each
+    distinct cell: a per-flow cell profile, next to the byte attribution."""
+    pos = prepare_positions(read_positions(spark, base_dir))
+    fl = prepare_flows(read_flows(spark, base_dir))
+    return cell_dwell_per_flow(flows_with_history(pos, fl))
+
+
 def flows_without_position(positions: DataFrame, flows: DataFrame) -> DataFrame:
     """Flow rows (as given) that no position can place: no user id, or no position
     of exactly that user at or before the flow's end (times truncated to ms).

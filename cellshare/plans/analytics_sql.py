@@ -83,3 +83,10 @@ SELECT prev AS from_cell, cell_id AS to_cell, {_ts('a - a % 1800000')} AS period
        count(*) AS moves, count(DISTINCT user_id) AS users
 FROM p WHERE prev IS NOT NULL AND cell_id IS NOT NULL AND prev <> cell_id
 GROUP BY prev, cell_id, a - a % 1800000"""
+
+FLOW_CELL_DWELL_SHARE_SQL = f"""
+SELECT user_id, flow_id, {_ts('s')} AS flow_start_time, {_ts('e')} AS flow_end_time, e - s AS flow_ms,
+       cell_id, count(*) AS visits, CAST(sum(ve - vs) AS BIGINT) AS dwell_ms,
+       CAST(sum(ve - vs) AS DOUBLE) / CAST(e - s AS DOUBLE) AS dwell_share
+FROM ({visits_sql()}) v
+GROUP BY fid, user_id, flow_id, s, e, cell_id"""
