@@ -32,7 +32,7 @@ exchange and two window passes.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -61,12 +61,15 @@ class SkewPolicy:
         `rows_per_chunk` is smaller). The sample only decides which users are
         cut and how wide their chunks are; every row is still processed, and
         the result is the same for any choice of users.
+    heavy: heavy users and chunk widths looked up in advance (see
+        `with_heavy_keys`); None to look them up in each job.
     """
 
     rows_per_chunk: int = 2_000_000
     max_heavy_keys: int = 4096
     max_chunks_per_key: int = 1 << 20
     sampled_rows_per_chunk: int = 1000
+    heavy: tuple[tuple[str, int], ...] | None = None
 
 
 DEFAULT_POLICY = SkewPolicy()
@@ -149,7 +152,10 @@ def _assign_chunks(unified: DataFrame, policy: SkewPolicy) -> tuple[DataFrame, b
     as a literal table, so every branch of the plan shares it; when no user is
     heavy the chunk machinery is left out of the plan altogether."""
     spark = unified.sparkSession
-    rows = heavy_keys(unified, policy).collect()
+    if policy.heavy is not None:
+        rows = list(policy.heavy)
+    else:
+        rows = [(r[KEY], r["_chunk_ms"]) for r in heavy_keys(unified, policy).collect()]
     if not rows:
         out = unified.withColumn("_chunk_ms", F.lit(None).cast("long"))
         return out.withColumn("_chunk", F.lit(0).cast("long")), False
@@ -161,6 +167,22 @@ def _assign_chunks(unified: DataFrame, policy: SkewPolicy) -> tuple[DataFrame, b
     return out.withColumn("_chunk", chunk), True
 
 
+def with_heavy_keys(
+    policy: SkewPolicy,
+    positions: DataFrame,
+    probes: DataFrame | None = None,
+    probe_time: str | None = None,
+) -> SkewPolicy:
+    """The policy with its heavy users looked up now, over these rows.
+
+    For jobs that process parts of the same data many times (repeated runs
+    over growing deliveries): a user heavy in a part is heavy in the whole,
+    and cutting a superset of the heavy users is always exact, so one lookup
+    over the whole serves every run."""
+    rows = heavy_keys(_unify(positions, probes, probe_time), policy).collect()
+    return replace(policy, heavy=tuple((r[KEY], r["_chunk_ms"]) for r in rows))
+
+
 def _chunk_tables(chunked: DataFrame, depth: int) -> tuple[DataFrame, DataFrame]:
     """For split users only: per chunk the offset (positions in earlier chunks),
     the first arrival of the next chunk with positions, and the carry-in rows

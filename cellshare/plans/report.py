@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from cellshare.functions.timefns import DAY_MS, HALF_HOUR_MS
 from cellshare.operators.slicing import running_total, split_by_clock, with_prorated
-from cellshare.operators.timeline import CHUNK, DEFAULT_POLICY, SkewPolicy
+from cellshare.operators.timeline import CHUNK, DEFAULT_POLICY, SkewPolicy, with_heavy_keys
 from cellshare.operators.visits import positive_visits, sub_flows, uncapped_visits
 from cellshare.sources.schemas import REPORT_COLUMNS
 from cellshare.sources.tables import prepare_flows, prepare_positions
@@ -336,7 +336,8 @@ def delivery_time(file_col: str) -> "F.Column":
 
 
 def merge_report_run(previous: DataFrame | None, positions: DataFrame, flows: DataFrame,
-                     new_positions: DataFrame, new_flows: DataFrame) -> DataFrame:
+                     new_positions: DataFrame, new_flows: DataFrame,
+                     policy: SkewPolicy = DEFAULT_POLICY) -> DataFrame:
     """One incremental run: the report table after merging what arrived since the
     previous run.
 
@@ -354,7 +355,7 @@ def merge_report_run(previous: DataFrame | None, positions: DataFrame, flows: Da
     )
     fl = prepare_flows(flows).join(touched, "user_id").where(F.col("flow_end_time") >= F.col("_since"))
     pos = prepare_positions(positions).join(touched.select("user_id"), "user_id", "left_semi")
-    fresh = usage_report_frames(pos, fl.drop("_since"), ordered=False)
+    fresh = usage_report_frames(pos, fl.drop("_since"), ordered=False, policy=policy)
     if previous is None:
         return fresh
     old = previous.join(touched, "user_id", "left")
@@ -381,6 +382,26 @@ def incremental_cutoffs(spark, positions: DataFrame, flows: DataFrame, every_hou
     return cuts
 
 
+def first_new_day_per_run(positions: DataFrame, flows: DataFrame, cuts: list) -> dict:
+    """For every run j (deliveries after cut-off j-1 up to cut-off j), the
+    earliest UTC day of its new events, in one job: each row's run is the
+    number of cut-offs before its delivery time. Runs without a new event are
+    missing from the result (one row per run, so it is small)."""
+    from cellshare.functions.timefns import utc_wall_clock
+
+    def run_days(df: DataFrame, t: str) -> DataFrame:
+        d = delivery_time("source_file")
+        run = F.size(F.filter(F.array(*[F.lit(c) for c in cuts]), lambda c: c < d))
+        return df.where(d.isNotNull() & (d <= F.lit(cuts[-1]))).select(
+            run.alias("_run"), F.to_date(utc_wall_clock(t)).alias("_day")
+        )
+
+    days = run_days(prepare_positions(positions), "arrival_time").unionByName(
+        run_days(prepare_flows(flows, keep=("source_file",)), "flow_end_time")
+    )
+    return {r["_run"]: r["_since"] for r in days.groupBy("_run").agg(F.min("_day").alias("_since")).collect()}
+
+
 def usage_report_incremental(spark, base_dir: str, every_hours: int = 6) -> DataFrame:
     """Keep one report table current with repeated batch runs over the deliveries
     that arrived since the previous run (cut-offs every `every_hours` of file
@@ -408,16 +429,16 @@ def usage_report_incremental(spark, base_dir: str, every_hours: int = 6) -> Data
             cond = cond & (F.col("_d") > F.lit(after))
         return df.where(cond).drop("_d")
 
+    cuts = incremental_cutoffs(spark, pos_all, fl_all, every_hours)
+    raw_pos, raw_fl = _feeds(spark, base_dir)
+    since_by_run = first_new_day_per_run(raw_pos, raw_fl, cuts) if cuts else {}
+    # Every run sees part of the same tables, so heavy users are looked up once.
+    policy = with_heavy_keys(DEFAULT_POLICY, prepare_positions(raw_pos), prepare_flows(raw_fl), "flow_end_time")
     written, last = False, None
-    for j, cut in enumerate(incremental_cutoffs(spark, pos_all, fl_all, every_hours)):
+    for j, cut in enumerate(cuts):
         new_pos, new_fl = delivered(pos_all, last, cut), delivered(fl_all, last, cut)
         last = cut
-        since = (
-            prepare_positions(new_pos).select(F.col("arrival_time").alias("_t"))
-            .unionByName(prepare_flows(new_fl).select(F.col("flow_end_time").alias("_t")))
-            .agg(F.min(F.to_date(utc_wall_clock("_t"))))
-            .first()[0]
-        )
+        since = since_by_run.get(j)
         if since is None:
             continue
         previous = None
@@ -425,7 +446,7 @@ def usage_report_incremental(spark, base_dir: str, every_hours: int = 6) -> Data
             previous = spark.read.schema(table_schema).parquet(table).where(F.col("day") >= F.lit(since))
             previous = previous.drop("day")
         merged = merge_report_run(
-            previous, delivered(pos_all, None, cut), delivered(fl_all, None, cut), new_pos, new_fl
+            previous, delivered(pos_all, None, cut), delivered(fl_all, None, cut), new_pos, new_fl, policy
         ).withColumn("day", day_of)
         stage = new_path(spark, "usage_report_incremental_stage")
         merged.write.partitionBy("day").parquet(stage)

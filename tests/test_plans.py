@@ -18,6 +18,13 @@ def test_report_plan_has_no_cartesian_product_or_python(spark):
     assert "Python" not in plan and "ArrowEvalPython" not in plan
 
 
+def test_report_shuffles_once(spark):
+    """Timeline windows and the running total share one exchange on the user."""
+    pos, fl = report._feeds(spark, os.path.join(data_root(), "sf0.001"))
+    plan = _plan(report.usage_report_frames(pos, fl, ordered=False))
+    assert plan.count("Exchange") == 1
+
+
 def test_daily_report_pushes_the_day_filter_to_the_scan(spark):
     df = report.report_for_day(spark, os.path.join(data_root(), "sf0.001"), "2024-03-06")
     plan = _plan(df)
