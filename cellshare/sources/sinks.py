@@ -50,3 +50,13 @@ def write_and_read(df: DataFrame, name: str) -> DataFrame:
     path = new_path(spark, name)
     write_parquet(df, path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """`df.checkpoint()` in the work folder: the rows are computed once, in
+    parallel, stored partition by partition, and later stages read partition i
+    back as partition i (so a sorted range stays in its place)."""
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(work_dir(df.sparkSession))
+    return df.checkpoint(eager=True)

@@ -88,3 +88,37 @@ def test_read_drop_directory_round_trip(spark):
     lines = read_drop_directory(spark, folder)
     got = sorted((r.line_no, r.line) for r in lines.collect())
     assert got == [(i + 1, x) for i, x in enumerate(POSITION_FILE)]
+
+
+def test_report_csv_is_one_file_in_report_order(spark):
+    """The exported CSV is a single file: the header, then the report rows in
+    rowtime, flow_id, interval_start_time order."""
+    import glob
+
+    from cellshare.plans import feeds
+    from cellshare.plans.report import usage_report_frames
+    from cellshare.sources.sinks import new_path
+    from cellshare.sources.tables import read_flows, read_positions
+    from tests.conftest import data_root
+
+    base = os.path.join(data_root(), "sf0.001")
+    report = usage_report_frames(read_positions(spark, base), read_flows(spark, base), ordered=False)
+    path = new_path(spark, "csv_order_test")
+    feeds.write_report_csv(report, path)
+    files = [f for f in glob.glob(os.path.join(path, "part-*")) if os.path.getsize(f) > 0]
+    assert len(files) == 1
+    with open(files[0], encoding="utf-8") as f:
+        lines = f.read().splitlines()
+    assert lines[0] == feeds.REPORT_CSV_HEADER
+    want = [r.line for r in feeds.report_csv_lines(report).orderBy("rowtime", "flow_id", "interval_start_time").collect()]
+    assert sorted(lines[1:]) == sorted(want)
+    keys = [(r.rowtime, r.flow_id, r.interval_start_time) for r in report.orderBy("rowtime", "flow_id", "interval_start_time").collect()]
+    by_line = {}
+    for r in feeds.report_csv_lines(report).collect():
+        by_line.setdefault(r.line, (r.rowtime, r.flow_id, r.interval_start_time))
+    got_keys = [by_line[x] for x in lines[1:]]
+
+    def key(k):
+        return tuple((v is not None, v) for v in k)
+
+    assert [key(k) for k in got_keys] == sorted(key(k) for k in keys)
