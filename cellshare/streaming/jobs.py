@@ -30,9 +30,10 @@ from cellshare.plans.report import (
     usage_report_frames,
 )
 from cellshare.sources.feed_lines import flow_lines, position_lines, rejected_lines
-from cellshare.sources.schemas import FEED_LINES, SUB_FLOWS
+from cellshare.sources.schemas import FEED_LINES, REPORT_COLUMNS, SUB_FLOWS
 from cellshare.sources.tables import prepare_flows, prepare_positions, read_flows, read_positions
 from cellshare.streaming.deliveries import (
+    FLOWS,
     POSITIONS,
     UNIFIED_SCHEMA,
     late_rows,
@@ -299,3 +300,43 @@ def late_feed_rows(positions: DataFrame, flows: DataFrame) -> DataFrame:
 def stream_late_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Side output of the live report: position and flow rows left out as late."""
     return late_feed_rows(read_positions(spark, base_dir), read_flows(spark, base_dir))
+
+
+def on_time_feeds(positions: DataFrame, flows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of both feeds the live report uses: those not late for the
+    watermark of their delivery (as decided over whole tables)."""
+    tagged = with_watermark(unify(positions, flows), {}).where(~F.col("_late"))
+    pos = tagged.where(F.col("feed") == POSITIONS).select("arrival_time", "user_id", "cell_id", "source_file")
+    fl = tagged.where(F.col("feed") == FLOWS).select(
+        "flow_start_time", "flow_end_time", "flow_id", "user_id", "bytes", "source_file"
+    )
+    return pos, fl
+
+
+def report_revisions(positions: DataFrame, flows: DataFrame) -> DataFrame:
+    """Report rows that a backfill over all rows revises against the live report,
+    which leaves late rows out: `revision` is 'added' for a row only the backfill
+    has and 'removed' for a row only the live report has, each repeated as often
+    as the difference holds (late flows are only added; flows that late
+    positions change have their old rows removed and new rows added).
+
+    One aggregation: rows of both reports are counted +1 and -1 per distinct
+    row (copies combine map-side), and a nonzero net count is expanded again."""
+    live = usage_report_frames(*on_time_feeds(positions, flows), ordered=False)
+    full = usage_report_frames(positions, flows, ordered=False)
+    both = full.select(*REPORT_COLUMNS, F.lit(1).alias("_n")).unionByName(
+        live.select(*REPORT_COLUMNS, F.lit(-1).alias("_n"))
+    )
+    net = both.groupBy(*REPORT_COLUMNS).agg(F.sum("_n").alias("_net")).where(F.col("_net") != 0)
+    revision = F.when(F.col("_net") > 0, F.lit("added")).otherwise(F.lit("removed"))
+    return net.select(
+        *REPORT_COLUMNS,
+        revision.alias("revision"),
+        F.explode(F.sequence(F.lit(1).cast("long"), F.abs(F.col("_net")))).alias("_copy"),
+    ).drop("_copy")
+
+
+def usage_report_late_revisions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What the batch backfill would revise in the live report: the report rows
+    that late deliveries add or remove."""
+    return report_revisions(read_positions(spark, base_dir), read_flows(spark, base_dir))

@@ -80,3 +80,10 @@ _PARSED_FL = f"SELECT * FROM ({FLOW_FEED_INGEST_SQL}) ff"
 USAGE_REPORT_FROM_FILES_STREAM_SQL = _over_not_late(
     USAGE_REPORT_SQL, positions=f"({_PARSED_POS})", flows=f"({_PARSED_FL})"
 )
+
+USAGE_REPORT_LATE_REVISIONS_SQL = f"""
+SELECT *, 'added' AS revision FROM (
+  SELECT * FROM ({USAGE_REPORT_SQL}) a EXCEPT ALL SELECT * FROM ({USAGE_REPORT_STREAM_SQL}) b) x
+UNION ALL
+SELECT *, 'removed' AS revision FROM (
+  SELECT * FROM ({USAGE_REPORT_STREAM_SQL}) b EXCEPT ALL SELECT * FROM ({USAGE_REPORT_SQL}) a) y"""
