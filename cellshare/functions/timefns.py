@@ -78,10 +78,7 @@ def ts_text_ms(ts: str | Column) -> Column:
     """`yyyy-MM-dd HH:mm:ss.f` in UTC with the milliseconds written without
     trailing zeros but with at least one digit (00:00:00.0, 00:00:00.25,
     00:00:00.001)."""
-    t = utc_wall_clock(ts)
-    frac = F.regexp_replace(F.date_format(t, "SSS"), "0+$", "")
-    return F.concat(
-        F.date_format(t, "yyyy-MM-dd HH:mm:ss"),
-        F.lit("."),
-        F.when(frac == "", F.lit("0")).otherwise(frac),
-    )
+    # A timestamp cast to text already prints the fraction without trailing
+    # zeros and drops the dot when it is zero; only that case needs ".0".
+    text = utc_wall_clock(truncate_ms(ts)).cast("string")
+    return F.when(F.instr(text, ".") > 0, text).otherwise(F.concat(text, F.lit(".0")))
