@@ -151,7 +151,9 @@ def ranked_positions_and_probes(
     Returns (ranked, counted): `ranked` has one row per position with `rank`
     (0-based ordinal in its user's timeline), cell_id, arrival_time and
     `next_arrival`; `counted` has each probe row with `n_le`, the number of its
-    user's positions at or before `probe_time`."""
+    user's positions at or before `probe_time`. Both keep the timeline's own
+    `user_id`, so a later grouping by user needs no new exchange when no user
+    is cut into chunks."""
     tl = build_timeline(positions, probes, probe_time, depth=0, policy=policy)
     tl = with_next_arrival(with_position_count(tl))
     ranked = tl.where(F.col("_side") == 0).select(
@@ -161,7 +163,10 @@ def ranked_positions_and_probes(
         F.col("_elem.arrival_time").alias("arrival_time"),
         F.col("_next").alias("next_arrival"),
     )
+    probe_cols = [
+        F.col(KEY) if c == KEY else F.col(f"_probe.{c}").alias(c) for c in probes.columns
+    ]
     counted = tl.where(F.col("_side") == 1).select(
-        "_probe.*", (F.col("_offset") + F.col("_m")).alias("n_le")
+        *probe_cols, (F.col("_offset") + F.col("_m")).alias("n_le")
     )
     return ranked, counted
