@@ -27,3 +27,13 @@ def put_back(table: DataFrame, like: DataFrame, **new: str | Column) -> DataFram
     return table.select(
         *[new.get(x, column(x)).alias(x) for x in like.columns], *[x.alias(name) for name, x in new.items() if name not in like.columns]
     )
+
+
+def keys_met_again(rows: DataFrame, key: str, name: str) -> DataFrame:
+    """The values of a long column with two rows or more, and their `times`.
+
+    The renamed column is an expression, not the grouped column itself, so a join
+    on it shuffles the counts anew. Only then can Spark split the rows of a very
+    frequent key between tasks."""
+    counts = rows.groupBy(key).agg(F.count("*").alias("times")).where("times > 1")
+    return counts.select(F.col(key).bitwiseXOR(F.lit(0).cast("long")).alias(name), "times")

@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cellshare.llm.columns import keys_met_again
 from cellshare.llm.components import connected_components
 from cellshare.llm.text_arrays import Words, mix, ngrams, pieces
 from cellshare.sources.sinks import write_and_read
@@ -95,7 +96,7 @@ def _postings(entries: DataFrame, matches: int) -> DataFrame:
     """`entry`, `pair` and `weight` (how frequent the entry's pairs are) for the
     pairs under which an entry must be looked for."""
     every = entries.select("entry", F.explode("pairs").alias("pair"))
-    shared = every.groupBy("pair").agg(F.count("*").alias("times")).where("times > 1").withColumnRenamed("pair", "_pair")
+    shared = keys_met_again(every, "pair", "_pair")
     found = (
         every.join(shared, F.col("pair") == F.col("_pair"))
         .groupBy("entry")

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellshare.llm.columns import put_back, set_aside
+from cellshare.llm.columns import keys_met_again, put_back, set_aside
 from cellshare.llm.text_arrays import Words, mix, ngrams, pieces
 
 
@@ -68,7 +68,7 @@ def _among(texts: np.ndarray, values: np.ndarray, lists: list[bytes | None]) ->
 
 def _met_more_than_once(places: DataFrame, key: str) -> DataFrame:
     """Per `doc_id`, the keys in its rows that have two rows or more overall."""
-    again = places.groupBy(key).agg(F.count("*").alias("times")).where("times > 1").select(F.col(key).alias("_key"))
+    again = keys_met_again(places, key, "_key").select("_key")
     return places.join(again, F.col(key) == F.col("_key")).groupBy("doc_id").agg(F.collect_list(key).alias("found"))
 
 
@@ -92,7 +92,7 @@ def remove_repeats(docs: DataFrame, length: int = 35, seed: int = 12) -> DataFra
     the same names. A null text counts as empty. Rows with a null `doc_id` take no
     part in the search and lose nothing; rows that share an id count as one text
     each, so equal ones lose their windows."""
-    known = docs.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull()).select(F.col("doc_id").cast("long"), "text")
+    known = docs.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull()).select("doc_id", "text")
 
     def anchors(batches):
         for batch in batches:
@@ -110,7 +110,9 @@ def remove_repeats(docs: DataFrame, length: int = 35, seed: int = 12) -> DataFra
                     yield _rows(batch.column(0).slice(start, end - start), found.text[near], found.hashes()[near])
 
     seeds = _met_more_than_once(known.mapInArrow(anchors, "key long, doc_id long"), "key").withColumnRenamed("doc_id", "_id")
-    near = known.join(seeds, F.col("doc_id") == F.col("_id")).select("doc_id", "text", "found")
+    # Both joins with the texts are alike, so Spark can shuffle the texts once for both.
+    texts = set_aside(docs, "doc_id", "text")
+    near = texts.join(seeds, F.col("doc_id") == F.col("_id"), "left").select(F.col("_id"), "text", "found")
     repeats = _met_more_than_once(near.mapInArrow(windows, "key long, doc_id long"), "key").withColumnRenamed("doc_id", "_id")
 
     @F.arrow_udf("text string, n_words long, n_removed long")
@@ -138,6 +140,6 @@ def remove_repeats(docs: DataFrame, length: int = 35, seed: int = 12) -> DataFra
             ["text", "n_words", "n_removed"],
         )
 
-    met = set_aside(docs, "doc_id", "text").join(repeats, F.col("doc_id") == F.col("_id"), "left")
+    met = texts.join(repeats, F.col("doc_id") == F.col("_id"), "left")
     met = met.withColumn("_kept", without("text", "found"))
     return put_back(met, docs, text="_kept.text", n_words="_kept.n_words", n_removed="_kept.n_removed")
