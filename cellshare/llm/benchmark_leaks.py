@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cellshare.llm.columns import broadcast_if_small
 from cellshare.sources.sinks import write_and_read
 
 BLOCK = 4
@@ -19,9 +20,6 @@ BLOCK = 4
 MASKS = ("11111111", "111100001111", "1111000000001111")
 _SECOND = tuple(mask.rindex("1") + 1 - BLOCK for mask in MASKS)
 
-# Smaller tables go to every task; at most about 100 MB.
-_ROWS_TO_BROADCAST = 2_000_000
-
 
 def _tokens(text: Column) -> Column:
     """Hashes of the text's runs of letters and digits, in lower case."""
@@ -55,11 +53,6 @@ def _with_seeds(rows: DataFrame, stride: int) -> DataFrame:
     )
 
 
-def _small(table: DataFrame) -> DataFrame:
-    """The written table, marked for broadcast if it has few rows."""
-    return F.broadcast(table) if table.count() <= _ROWS_TO_BROADCAST else table
-
-
 def _most_equal(item: Column, doc: Column, shift: Column, length: Column) -> Column:
     """The most equal words in `length` places in a row, the item's word 0 lying on
     the document's word `shift`; null if they share fewer places."""
@@ -91,16 +84,16 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, length: int = 15, sim
     known = docs.where("doc_id is not null and text is not null").select("doc_id", _tokens(F.col("text")).alias("tokens"))
     hits = (
         _with_seeds(known, BLOCK)
-        .join(_small(index), "seed")
+        .join(broadcast_if_small(index), "seed")
         .select("doc_id", "item_id", (F.col("place") - F.col("item_place")).alias("shift"))
         .distinct()
     )
-    hits = write_and_read(hits, "benchmark-hits").join(F.broadcast(items) if items.count() <= 100_000 else items, "item_id")
+    hits = write_and_read(hits, "benchmark-hits").join(broadcast_if_small(items, 100_000), "item_id")
     hits = write_and_read(hits.withColumnRenamed("tokens", "item"), "benchmark-overlaps")
     texts = docs.where("text is not null").select("doc_id", "text")
     compared = F.least(F.lit(length), F.size("item"))
     return (
-        texts.join(_small(hits), "doc_id")
+        texts.join(broadcast_if_small(hits, 200_000), "doc_id")
         .withColumn("tokens", _tokens(F.col("text")))
         .withColumn("compared_words", compared)
         .withColumn("equal_words", _most_equal(F.col("item"), F.col("tokens"), F.col("shift"), compared))

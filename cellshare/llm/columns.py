@@ -1,4 +1,4 @@
-"""Keep a table's other columns out of the way while an operator works.
+"""What the operators' joins have in common.
 
 Operators join and add columns of their own; a table may have columns of the same
 names. Columns that an operator doesn't use travel in one struct meanwhile.
@@ -37,3 +37,9 @@ def keys_met_again(rows: DataFrame, key: str, name: str) -> DataFrame:
     frequent key between tasks."""
     counts = rows.groupBy(key).agg(F.count("*").alias("times")).where("times > 1")
     return counts.select(F.col(key).bitwiseXOR(F.lit(0).cast("long")).alias(name), "times")
+
+
+def broadcast_if_small(table: DataFrame, rows: int = 2_000_000) -> DataFrame:
+    """A written table, marked for broadcast if it has at most so many rows. For
+    tables of a few numbers per row the default stays below 100 MB."""
+    return F.broadcast(table) if table.count() <= rows else table

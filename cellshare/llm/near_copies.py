@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellshare.llm.columns import keys_met_again
+from cellshare.llm.columns import broadcast_if_small, keys_met_again
 from cellshare.llm.components import connected_components
 from cellshare.llm.text_arrays import Words, mix, ngrams, pieces
 from cellshare.sources.sinks import write_and_read
@@ -100,7 +100,7 @@ def _postings(entries: DataFrame, matches: int) -> DataFrame:
     found = (
         every.join(shared, F.col("pair") == F.col("_pair"))
         .groupBy("entry")
-        .agg(F.sort_array(F.collect_list(F.struct("times", "pair"))).alias("found"), F.sum(F.log("times")).alias("weight"))
+        .agg(F.sort_array(F.collect_list(F.struct("times", "pair"))).alias("found"), F.sum(F.round(F.log2("times") * 16).cast("long")).alias("weight"))
         .where(F.size("found") >= matches)
     )
     # Pairs of one entry only stand first in the order and need no posting.
@@ -143,8 +143,9 @@ def _linked(common: int, one: int, other: int, percent: int) -> bool:
 
 
 def _compare_with_hubs(pairs: DataFrame, percent: int) -> DataFrame:
-    """Whether entries are links of their hub; `probes` has all differences of one
-    that is not, `posts` enough of anyone's to be found by it."""
+    """Whether entries are links of their hub. If the hub has others, also their
+    `differences` from it, and how many of these (`posts`) anyone must be posted
+    under, so that whoever shares the least common number meets one."""
 
     def rows(batches):
         for batch in batches:
@@ -152,24 +153,48 @@ def _compare_with_hubs(pairs: DataFrame, percent: int) -> DataFrame:
             for entry, hub, more, one, other in zip(*(x.to_pylist() for x in batch.columns), strict=True):
                 x, h = np.frombuffer(one, np.uint64), np.frombuffer(other, np.uint64)
                 common = np.intersect1d(x, h, assume_unique=True)
-                link = _linked(len(common), len(x), len(h), percent)
-                posts = probes = None
+                differences, posts = None, 0
                 if more:
                     added, missing = np.setdiff1d(x, common, True), np.setdiff1d(h, common, True) ^ _MISSING
-                    both = np.concatenate((added, missing)).view(np.int64)
-                    posts = both[: len(both) - _least_common(len(added), len(missing), percent) + 1].tolist()
-                    probes = None if link else both.tolist()
-                out.append((entry, hub, link, posts, probes))
+                    differences = np.concatenate((added, missing)).view(np.int64).tolist()
+                    posts = len(differences) - _least_common(len(added), len(missing), percent) + 1
+                out.append((entry, hub, _linked(len(common), len(x), len(h), percent), posts, differences))
             columns = list(zip(*out, strict=True)) or [[]] * 5
-            kinds = (pa.int64(), pa.int64(), pa.bool_(), pa.list_(pa.int64()), pa.list_(pa.int64()))
+            kinds = (pa.int64(), pa.int64(), pa.bool_(), pa.int32(), pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(x, t) for x, t in zip(columns, kinds, strict=True)], ["entry", "hub", "link", "posts", "probes"]
+                [pa.array(x, t) for x, t in zip(columns, kinds, strict=True)], ["entry", "hub", "link", "posts", "differences"]
             )
 
-    schema = "entry long, hub long, link boolean, posts array<long>, probes array<long>"
+    schema = "entry long, hub long, link boolean, posts int, differences array<long>"
     return pairs.select("entry", "hub", "more", "set_1", "set_2").mapInArrow(rows, schema)
 
 
+def _pairs_without_hub(hubs: DataFrame) -> DataFrame:
+    """Pairs `a`, `b` of entries under one hub that may be links though `a` is no
+    link of the hub. They share one of b's rarest differences, which is also one of
+    a's rarest if b is no link of the hub either."""
+    every = hubs.select(
+        "hub", "entry", "link", F.size("differences").alias("count"), "posts", F.explode("differences").alias("shingle")
+    ).withColumn("key", F.xxhash64("hub", "shingle"))
+    # Differences of one entry only stand first in the order and need no posting.
+    first = F.col("posts") - F.col("count") + F.size("found")
+    shared = (
+        every.join(keys_met_again(every, "key", "_key"), F.col("key") == F.col("_key"))
+        .groupBy("hub", "entry", "link", "posts", "count")
+        .agg(F.sort_array(F.collect_list(F.struct("times", "key"))).alias("found"))
+        .select("entry", "link", first.alias("first"), F.posexplode("found").alias("place", "at"))
+        .select("entry", "link", (F.col("place") < F.col("first")).alias("rare"), F.col("at.key").alias("key"))
+    )
+    probes = shared.where("not link").select(F.col("entry").alias("a"), "key", F.col("rare").alias("rare_in_a"))
+    posts = shared.where("rare").select(F.col("entry").alias("b"), F.col("key").alias("_key"), "link")
+    once = F.col("rare_in_a") & (F.col("a") < F.col("b"))
+    return (
+        probes.join(posts, (F.col("key") == F.col("_key")) & (F.col("a") != F.col("b")) & (F.col("link") | once))
+        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        .distinct()
+    )
+
+
 def _confirmed(pairs: DataFrame, percent: int) -> DataFrame:
     """The pairs `a`, `b` that are links."""
 
@@ -204,21 +229,13 @@ def near_copies(docs: DataFrame, percent: int = 80) -> DataFrame:
                 sets = pa.array([values[a:b].tobytes() for a, b in zip(bounds, bounds[1:], strict=False)], pa.binary())
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(start, end - start), sets], ["doc_id", "shingles"])
 
-    met = pairs.select(F.col("entry").alias("_id")).union(pairs.select("hub")).distinct()
-    compared = docs.join(met, F.col("doc_id") == F.col("_id"), "left_semi").dropDuplicates(["doc_id"])
-    sets = write_and_read(compared.mapInArrow(packed, "doc_id long, shingles binary"), "shingle-sets")
+    met = write_and_read(pairs.select(F.col("entry").alias("_id")).union(pairs.select("hub")).distinct(), "compared")
+    compared = docs.join(broadcast_if_small(met), F.col("doc_id") == F.col("_id"), "left_semi")
+    sets = compared.mapInArrow(packed, "doc_id long, shingles binary").dropDuplicates(["doc_id"])
+    sets = write_and_read(sets, "shingle-sets")
 
     hubs = write_and_read(_compare_with_hubs(_with_sets(pairs, sets, "entry", "hub"), percent), "hub-links")
-    probes = hubs.where("probes is not null").select("hub", F.col("entry").alias("a"), F.explode("probes").alias("shingle"))
-    posts = hubs.where("posts is not null").select(
-        F.col("hub").alias("_hub"), F.col("entry").alias("b"), F.explode("posts").alias("_shingle")
-    )
-    others = (
-        probes.join(posts, (F.col("hub") == F.col("_hub")) & (F.col("shingle") == F.col("_shingle")))
-        .where("a != b")
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        .distinct()
-    )
+    others = _pairs_without_hub(hubs.where("differences is not null"))
     links = hubs.where("link").select(F.col("entry").alias("a"), F.col("hub").alias("b"))
     classes = connected_components(links.union(_confirmed(_with_sets(others, sets, "a", "b"), percent)))
 
