@@ -8,6 +8,7 @@ Each write gets a fresh sub-folder, so nothing a previous run wrote is removed.
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -17,13 +18,16 @@ from pyspark.sql import DataFrame, SparkSession
 def work_dir(spark: SparkSession) -> str:
     """The shared folder named by `spark.checkpoint.dir`.
 
-    When the session names none (a local run), a fresh folder is made and set
-    on the session; on a cluster the setting points at shared storage."""
+    When a local session names none, a fresh folder is made and set on the session.
+    On a cluster that folder would differ from machine to machine, so there the
+    setting is required."""
     d = spark.conf.get("spark.checkpoint.dir", None)
     if not d:
         d = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not d:
         d = spark.sparkContext.getCheckpointDir()
+    if not d and not re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if not d:
         d = tempfile.mkdtemp(prefix="cellshare-work-")
         spark.conf.set("spark.checkpoint.dir", d)

@@ -115,49 +115,49 @@ def cell_totals(per_user: DataFrame) -> DataFrame:
 # -- jobs over unified delivery files ---------------------------------------
 
 
-def _run(spark, drop_dir, root, files_per_trigger, emit, name, feeds=None, totals=None, source=None):
+def _run(spark, drop_dir, root, files_per_trigger, ended, emit, name, feeds=None, totals=None):
     layout = StreamLayout(root)
     kwargs = {} if feeds is None else {"feeds": feeds}
     proc = DeliveryProcessor(spark, layout, emit, output_name=name, totals=totals, **kwargs)
-    src = source if source is not None else delivery_stream(spark, drop_dir, files_per_trigger)
-    run_delivery_stream(spark, src, proc)
+    run_delivery_stream(delivery_stream(spark, drop_dir, files_per_trigger), proc.process, layout)
+    if ended:
+        proc.finish()
     return layout, proc
 
 
-def run_usage_report_stream(spark, drop_dir, root, files_per_trigger=DEFAULT_FILES_PER_TRIGGER):
+def run_usage_report_stream(spark, drop_dir, root, files_per_trigger=DEFAULT_FILES_PER_TRIGGER, ended=False):
     """The report on live feeds: each flow's slices emitted once, together, after
     the watermark passes its end. Returns (report, late rows)."""
-    layout, _ = _run(spark, drop_dir, root, files_per_trigger, _emit_report, "report")
-    return read_output(spark, layout, "report").orderBy(*REPORT_ORDER), read_output(spark, layout, "late")
+    layout, _ = _run(spark, drop_dir, root, files_per_trigger, ended, _emit_report, "report")
+    return read_output(spark, layout, "report", ended).orderBy(*REPORT_ORDER), read_output(spark, layout, "late")
 
 
-def run_latest_position_asof_stream(spark, drop_dir, root, files_per_trigger=DEFAULT_FILES_PER_TRIGGER):
+def run_latest_position_asof_stream(spark, drop_dir, root, files_per_trigger=DEFAULT_FILES_PER_TRIGGER, ended=False):
     """Stream-to-stream as-of join of live flows to live positions."""
-    layout, _ = _run(spark, drop_dir, root, files_per_trigger, _emit_asof, "asof")
-    return read_output(spark, layout, "asof")
+    layout, _ = _run(spark, drop_dir, root, files_per_trigger, ended, _emit_asof, "asof")
+    return read_output(spark, layout, "asof", ended)
 
 
-def run_sub_flow_pump_stream(spark, drop_dir, root, files_per_trigger=DEFAULT_FILES_PER_TRIGGER):
+def run_sub_flow_pump_stream(spark, drop_dir, root, files_per_trigger=DEFAULT_FILES_PER_TRIGGER, ended=False):
     """The continuous insert: sub-flow rows appended as flows close."""
-    layout, _ = _run(spark, drop_dir, root, files_per_trigger, _emit_sub_flows, "sub_flows")
-    return read_output(spark, layout, "sub_flows")
+    layout, _ = _run(spark, drop_dir, root, files_per_trigger, ended, _emit_sub_flows, "sub_flows")
+    return read_output(spark, layout, "sub_flows", ended)
 
 
-def run_position_history_stream(spark, drop_dir, root, files_per_trigger=DEFAULT_FILES_PER_TRIGGER):
+def run_position_history_stream(spark, drop_dir, root, files_per_trigger=DEFAULT_FILES_PER_TRIGGER, ended=False):
     """Keyed sliding history of a live position feed (watermark of positions only)."""
     layout, _ = _run(
-        spark, drop_dir, root, files_per_trigger, _emit_history, "history", feeds=(POSITIONS,)
+        spark, drop_dir, root, files_per_trigger, ended, _emit_history, "history", feeds=(POSITIONS,)
     )
-    return read_output(spark, layout, "history")
+    return read_output(spark, layout, "history", ended)
 
 
-def run_cell_half_hour_usage_stream(spark, drop_dir, root, files_per_trigger=DEFAULT_FILES_PER_TRIGGER):
+def run_cell_half_hour_usage_stream(spark, drop_dir, root, files_per_trigger=DEFAULT_FILES_PER_TRIGGER, ended=False):
     """Live load per cell and half hour, folded into a totals table per batch."""
     layout, proc = _run(
-        spark, drop_dir, root, files_per_trigger, _emit_report, "report", totals=merge_cell_totals
+        spark, drop_dir, root, files_per_trigger, ended, _emit_report, "report", totals=merge_cell_totals
     )
-    last = proc._previous_version(2**62)
-    return cell_totals(spark.read.parquet(os.path.join(layout.state(last), "totals")))
+    return cell_totals(proc.final_totals() if ended else proc.running_totals())
 
 
 # -- jobs over raw CSV delivery files -----------------------------------------
@@ -181,22 +181,15 @@ class _LinesToDeliveries:
         self.processor.process(_lines_to_unified(batch), batch_id)
 
 
-def run_usage_report_from_files_stream(spark, drop_dir, root, files_per_trigger=DEFAULT_FILES_PER_TRIGGER):
+def run_usage_report_from_files_stream(spark, drop_dir, root, files_per_trigger=DEFAULT_FILES_PER_TRIGGER, ended=False):
     """The project live: CSV delivery files parsed as they land, rejects
     quarantined, usage attributed with event-time watermarks."""
     layout = StreamLayout(root)
     proc = DeliveryProcessor(spark, layout, _emit_report, output_name="report")
-    query = (
-        line_stream(spark, drop_dir, files_per_trigger)
-        .writeStream.foreachBatch(_LinesToDeliveries(proc))
-        .option("checkpointLocation", layout.checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    last = proc._previous_version(2**62)
-    proc.process(_lines_to_unified(spark.createDataFrame([], FEED_LINES)), 0 if last is None else last + 1, final=True)
-    return read_output(spark, layout, "report").orderBy(*REPORT_ORDER)
+    run_delivery_stream(line_stream(spark, drop_dir, files_per_trigger), _LinesToDeliveries(proc), layout)
+    if ended:
+        proc.finish()
+    return read_output(spark, layout, "report", ended).orderBy(*REPORT_ORDER)
 
 
 def _run_ingest(spark, drop_dir, root, files_per_trigger, parse, name):
@@ -208,14 +201,7 @@ def _run_ingest(spark, drop_dir, root, files_per_trigger, parse, name):
             os.path.join(layout.output("rejects"), f"batch_id={batch_id}")
         )
 
-    query = (
-        line_stream(spark, drop_dir, files_per_trigger)
-        .writeStream.foreachBatch(handle)
-        .option("checkpointLocation", layout.checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    run_delivery_stream(line_stream(spark, drop_dir, files_per_trigger), handle, layout)
     try:
         return read_output(spark, layout, name)
     except AnalysisException:
@@ -235,7 +221,7 @@ def run_flow_feed_stream(spark, drop_dir, root, files_per_trigger=DEFAULT_FILES_
 # -- the report query over a live sub-flow table --------------------------------
 
 
-def run_sub_flow_report_stream(spark, drop_dir, root, files_per_trigger=DEFAULT_FILES_PER_TRIGGER):
+def run_sub_flow_report_stream(spark, drop_dir, root, files_per_trigger=DEFAULT_FILES_PER_TRIGGER, ended=False):
     """The report query reading the sub-flow table as a stream.
 
     A flow's rows are held until a later flow end time has been seen (the table
@@ -254,7 +240,10 @@ def run_sub_flow_report_stream(spark, drop_dir, root, files_per_trigger=DEFAULT_
             return None
         return c.where(F.col("batch_id") < batch_id).agg(F.max("batch_id")).first()[0]
 
-    def handle(batch: DataFrame, batch_id: int, final: bool = False) -> None:
+    def report(released: DataFrame) -> DataFrame:
+        return report_from_slices(slices_from_sub_flows(prepare_sub_flows(released)), ordered=False)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
         v = previous(batch_id)
         rows = batch.select(*[f.name for f in SUB_FLOWS.fields])
         if v is not None:
@@ -262,29 +251,22 @@ def run_sub_flow_report_stream(spark, drop_dir, root, files_per_trigger=DEFAULT_
         rows = rows.cache()
         top = rows.agg(F.max(to_millis("flow_end_time"))).first()[0]
         end = to_millis("flow_end_time")
-        if final or top is None:
-            released, pending = (rows, rows.limit(0)) if final else (rows.limit(0), rows)
+        if top is None:
+            released, pending = rows.limit(0), rows
         else:
             released, pending = rows.where(end < F.lit(top)), rows.where(end >= F.lit(top))
-        out = report_from_slices(slices_from_sub_flows(prepare_sub_flows(released)), ordered=False)
-        out.write.mode("overwrite").parquet(os.path.join(layout.output("report"), f"batch_id={batch_id}"))
+        report(released).write.mode("overwrite").parquet(os.path.join(layout.output("report"), f"batch_id={batch_id}"))
         pending.write.mode("overwrite").parquet(state_path(batch_id))
         spark.createDataFrame([(batch_id,)], "batch_id bigint").write.mode("append").parquet(layout.commits)
         rows.unpersist()
 
-    query = (
-        spark.readStream.schema(sub_schema)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(drop_dir)
-        .writeStream.foreachBatch(handle)
-        .option("checkpointLocation", layout.checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    source = spark.readStream.schema(sub_schema).option("maxFilesPerTrigger", files_per_trigger).parquet(drop_dir)
+    run_delivery_stream(source, handle, layout)
     last = previous(2**62)
-    handle(spark.createDataFrame([], SUB_FLOWS), 0 if last is None else last + 1, final=True)
-    return read_output(spark, layout, "report").orderBy(*REPORT_ORDER)
+    if ended:
+        rest = spark.createDataFrame([], SUB_FLOWS) if last is None else spark.read.parquet(state_path(last))
+        report(rest).write.mode("overwrite").parquet(layout.rest("report"))
+    return read_output(spark, layout, "report", ended).orderBy(*REPORT_ORDER)
 
 
 # -- the side output as a batch job ----------------------------------------------
