@@ -21,11 +21,11 @@ def set_aside(table: DataFrame, *used: str) -> DataFrame:
 def put_back(table: DataFrame, like: DataFrame, **new: str | Column) -> DataFrame:
     """The columns of `like` in their order, then the `new` ones. A new column
     takes the place of an old one with its name; the rest are unchanged."""
-    top = [x for x in table.columns if x != OTHERS]
-    column = lambda x: F.col(x) if x in top else F.col(OTHERS)[x]
+    aside = table.schema[OTHERS].dataType.names
+    old = {x: F.col(OTHERS)[x] if x in aside else F.col(x) for x in like.columns}
     new = {name: F.col(x) if isinstance(x, str) else x for name, x in new.items()}
     return table.select(
-        *[new.get(x, column(x)).alias(x) for x in like.columns], *[x.alias(name) for name, x in new.items() if name not in like.columns]
+        *[new.get(x, old[x]).alias(x) for x in like.columns], *[x.alias(name) for name, x in new.items() if name not in like.columns]
     )
 
 

@@ -89,6 +89,8 @@ def from_counts(languages: list[str], counts: list[dict[int, np.ndarray]]) -> Pa
     """The model from counts[n - 1]: n-gram -> times in each language.
 
     A context seen t times with d different bytes gives its escape d / (t + d)."""
+    if not languages:
+        return PartialMatching([], [], [], np.zeros(0))
     grams, costs, width = [], [], len(languages)
     escape_of, shorter = {}, np.full((1, width), np.log(256.0))
     for n, table in enumerate(counts, 1):
