@@ -1,41 +1 @@
 """Column-level helpers: time arithmetic, clock buckets and pro-rata allocation."""
-
-from cellshare.functions.allocation import (
-    bucket_indexes,
-    last_bucket_index,
-    piece_end,
-    piece_start,
-    prorate,
-)
-from cellshare.functions.timefns import (
-    DAY_MS,
-    HALF_HOUR_MS,
-    HOUR_MS,
-    diff_ms,
-    floor_to,
-    from_millis,
-    overlaps,
-    shift,
-    to_millis,
-    truncate_ms,
-    ts_text_ms,
-)
-
-__all__ = [
-    "DAY_MS",
-    "HALF_HOUR_MS",
-    "HOUR_MS",
-    "bucket_indexes",
-    "diff_ms",
-    "floor_to",
-    "from_millis",
-    "last_bucket_index",
-    "overlaps",
-    "piece_end",
-    "piece_start",
-    "prorate",
-    "shift",
-    "to_millis",
-    "truncate_ms",
-    "ts_text_ms",
-]

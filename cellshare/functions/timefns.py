@@ -46,16 +46,6 @@ def floor_to(ts: str | Column, width_ms: int) -> Column:
     return from_millis(ms - F.pmod(ms, F.lit(width_ms)))
 
 
-def shift(ts: str | Column, ms: int | Column) -> Column:
-    """Shift a timestamp by a number of milliseconds."""
-    return from_millis(to_millis(ts) + (ms if isinstance(ms, Column) else F.lit(ms)))
-
-
-def overlaps(a_start: Column, a_end: Column, b_start: Column, b_end: Column) -> Column:
-    """True when half-open [a_start, a_end) and [b_start, b_end) share time."""
-    return (a_start < b_end) & (b_start < a_end)
-
-
 def utc_literal(text: str) -> Column:
     """A timestamp literal read as UTC whatever the session time zone
     (`text` like `2024-03-06 00:00:00`)."""

@@ -16,7 +16,9 @@ from cellshare.operators.timeline import (
     KEY,
     SkewPolicy,
     build_timeline,
+    element,
     newest_first,
+    order_window,
     with_history,
     with_next_arrival,
     with_position_count,
@@ -37,8 +39,8 @@ def position_history(
     tl = with_history(with_position_count(tl), depth)
     return tl.where(~F.col("_carry")).select(
         KEY,
-        F.col("_elem.arrival_time").alias("arrival_time"),
-        F.col("_elem.cell_id").alias("cell_id"),
+        F.col("_t").alias("arrival_time"),
+        F.col("_cell").alias("cell_id"),
         newest_first(F.col("_hist"), horizon_ms).alias("history"),
     )
 
@@ -108,10 +110,8 @@ def latest_position(
     With `tolerance_ms`, only positions at most that much older than the flow's
     end can match (inclusive). Unmatched flows are dropped."""
     tl = build_timeline(positions, flows, "flow_end_time", depth=1, policy=policy)
-    w = Window.partitionBy(KEY, "_chunk").orderBy(
-        "_t", "_side", F.col("_o1").asc_nulls_first(), F.col("_tb").asc_nulls_first()
-    ).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    tl = tl.withColumn("_last", F.last("_elem", ignorenulls=True).over(w))
+    w = order_window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    tl = tl.withColumn("_last", F.last(element(), ignorenulls=True).over(w))
     out = tl.where((F.col("_side") == 1) & F.col("_last").isNotNull()).select(
         "_probe.*",
         F.col("_last.cell_id").alias("cell_id"),
@@ -133,10 +133,10 @@ def dwell_intervals(positions: DataFrame, policy: SkewPolicy = DEFAULT_POLICY) -
     tl = with_next_arrival(with_position_count(tl))
     return tl.where(~F.col("_carry")).select(
         KEY,
-        F.col("_elem.cell_id").alias("cell_id"),
-        F.col("_elem.arrival_time").alias("arrival_time"),
+        F.col("_cell").alias("cell_id"),
+        F.col("_t").alias("arrival_time"),
         F.col("_next").alias("departure_time"),
-        diff_ms(F.col("_next"), F.col("_elem.arrival_time")).alias("dwell_ms"),
+        diff_ms(F.col("_next"), F.col("_t")).alias("dwell_ms"),
     )
 
 
@@ -159,8 +159,8 @@ def ranked_positions_and_probes(
     ranked = tl.where(F.col("_side") == 0).select(
         KEY,
         (F.col("_offset") + F.col("_m") - 1).alias("rank"),
-        F.col("_elem.cell_id").alias("cell_id"),
-        F.col("_elem.arrival_time").alias("arrival_time"),
+        F.col("_cell").alias("cell_id"),
+        F.col("_t").alias("arrival_time"),
         F.col("_next").alias("next_arrival"),
     )
     probe_cols = [

@@ -1,8 +1,8 @@
 """Keyed timelines: bounded history, as-of lookups and per-key ranks in one pass.
 
 Every user's position reports form a timeline ordered by
-`(arrival_time, cell_id NULLS FIRST, source_file)`. Three questions are asked of
-it:
+`(arrival_time, cell_id NULLS FIRST)`; reports equal in both are interchangeable.
+Three questions are asked of it:
 
 * the history of each position: itself and the positions just before it;
 * the as-of match of a probe time (a flow's end): the last position at or before
@@ -16,7 +16,8 @@ All three are answered by one exchange of positions and probe rows on
 Skew. One user id may hold a large share of all rows (a placeholder id sent by
 many devices). A window partitioned by user alone would put that user in one
 task. Heavy users (more than `rows_per_chunk` rows) are therefore cut into time
-chunks, and each chunk receives a *carry-in*: copies of the last `depth`
+chunks between quantiles of their sampled times, so that bursts and odd times
+don't fill one chunk. Each chunk receives a *carry-in*: copies of the last `depth`
 positions before it, so windows inside the chunk see exactly the rows they
 would see in the whole timeline. Chunk offsets (positions in earlier chunks)
 turn in-chunk ordinals into ranks. The table of heavy users is a top-K
@@ -59,22 +60,25 @@ class SkewPolicy:
     sampled_rows_per_chunk: heavy users are found from a Bernoulli sample that
         keeps about this many rows of every `rows_per_chunk` (all rows when
         `rows_per_chunk` is smaller). The sample only decides which users are
-        cut and how wide their chunks are; every row is still processed, and
-        the result is the same for any choice of users.
-    heavy: heavy users and chunk widths looked up in advance (see
-        `with_heavy_keys`); None to look them up in each job.
+        cut and where; every row is still processed, and the result is the
+        same for any choice of users.
+    heavy: rows of `heavy_keys` looked up in advance (see `with_heavy_keys`);
+        None to look them up in each job.
     """
 
     rows_per_chunk: int = 2_000_000
     max_heavy_keys: int = 4096
     max_chunks_per_key: int = 1 << 20
     sampled_rows_per_chunk: int = 1000
-    heavy: tuple[tuple[str, int], ...] | None = None
+    heavy: tuple[tuple, ...] | None = None
 
 
 DEFAULT_POLICY = SkewPolicy()
 
-_ELEM_TYPE = "struct<cell_id:string,arrival_time:timestamp>"
+# Quantiles of a heavy user's times that chunks are cut by: one less than a power
+# of two, for the binary search in `_place`.
+_BOUNDS = 255
+_HEAVY_SCHEMA = f"{KEY} string, _bounds array<bigint>, _chunks bigint"
 
 
 def tail_slice(arr: Column, n: int) -> Column:
@@ -87,8 +91,7 @@ def _unify(positions: DataFrame, probes: DataFrame | None, probe_time: str | Non
 
     _t: event time; _side: 0 position, 1 probe (positions sort first at equal
     times, so a position at exactly the probe time is visible to it);
-    _o1/_tb: ordering tiebreaks of positions; _elem: the position as
-    {cell_id, arrival_time}; _probe: the probe row itself."""
+    _cell: the position's cell; _probe: the probe row itself."""
     probe_type = None
     if probes is not None:
         probe_type = probes.select(F.struct(*probes.columns).alias("p")).schema["p"].dataType.simpleString()
@@ -96,9 +99,7 @@ def _unify(positions: DataFrame, probes: DataFrame | None, probe_time: str | Non
         F.col(KEY),
         F.col("arrival_time").alias("_t"),
         F.lit(0).alias("_side"),
-        F.col("cell_id").alias("_o1"),
-        F.col("source_file").alias("_tb"),
-        F.struct("cell_id", "arrival_time").alias("_elem"),
+        F.col("cell_id").alias("_cell"),
         F.lit(False).alias("_carry"),
         *([F.lit(None).cast(probe_type).alias("_probe")] if probe_type else []),
     )
@@ -108,18 +109,26 @@ def _unify(positions: DataFrame, probes: DataFrame | None, probe_time: str | Non
         F.col(KEY),
         F.col(probe_time).alias("_t"),
         F.lit(1).alias("_side"),
-        F.lit(None).cast("string").alias("_o1"),
-        F.lit(None).cast("string").alias("_tb"),
-        F.lit(None).cast(_ELEM_TYPE).alias("_elem"),
+        F.lit(None).cast("string").alias("_cell"),
         F.lit(False).alias("_carry"),
         F.struct(*probes.columns).alias("_probe"),
     )
     return pos.unionByName(prb)
 
 
+def _position(value: Column) -> Column:
+    """`value` for position rows, null for probes."""
+    return F.when(F.col("_side") == 0, value)
+
+
+def element() -> Column:
+    """A position row as {cell_id, arrival_time}; null for probes."""
+    return _position(F.struct(F.col("_cell").alias("cell_id"), F.col("_t").alias("arrival_time")))
+
+
 def heavy_keys(rows: DataFrame, policy: SkewPolicy) -> DataFrame:
     """Users with more than `rows_per_chunk` rows (the heaviest `max_heavy_keys`),
-    with the chunk width in milliseconds chosen for each.
+    with quantiles of their times (`_bounds`) and the number of chunks to cut.
 
     The result has at most `max_heavy_keys` rows by construction, so it can be
     broadcast. Row counts are estimated from a sample (see `SkewPolicy`): a
@@ -129,24 +138,35 @@ def heavy_keys(rows: DataFrame, policy: SkewPolicy) -> DataFrame:
     fraction = min(1.0, policy.sampled_rows_per_chunk / policy.rows_per_chunk)
     src = rows if fraction >= 1.0 else rows.sample(fraction=fraction, seed=17)
     stats = src.groupBy(KEY).agg(
-        (F.count(F.lit(1)) / F.lit(fraction)).alias("_rows"), F.min(ms).alias("_lo"), F.max(ms).alias("_hi")
+        (F.count(F.lit(1)) / F.lit(fraction)).alias("_rows"),
+        F.percentile_approx(ms, [i / (_BOUNDS - 1) for i in range(_BOUNDS)]).alias("_bounds"),
     )
     heavy = (
         stats.where(F.col("_rows") > F.lit(policy.rows_per_chunk))
         .orderBy(F.desc("_rows"), F.asc(KEY))
         .limit(policy.max_heavy_keys)
     )
-    span = (F.col("_hi") - F.col("_lo") + 1).cast("double")
-    width = F.greatest(
-        F.ceil(span * F.lit(float(policy.rows_per_chunk)) / F.col("_rows")),
-        F.ceil(span / F.lit(float(policy.max_chunks_per_key))),
-        F.lit(1),
-    ).cast("long")
-    return heavy.select(KEY, width.alias("_chunk_ms"))
+    chunks = F.least(F.ceil(F.col("_rows") / policy.rows_per_chunk), F.lit(policy.max_chunks_per_key))
+    return heavy.select(KEY, "_bounds", chunks.cast("long").alias("_chunks"))
+
+
+def _place(ms: Column, bounds: Column) -> Column:
+    """Where a time lies among ascending bounds: how many are at or before it, plus
+    how far it is on the way to the next one. Never falls as the time grows."""
+    steps = F.array(*[F.lit(1 << k) for k in reversed(range(_BOUNDS.bit_length()))])
+    passed = F.aggregate(
+        steps, F.lit(0), lambda n, step: F.when(F.get(bounds, n + step - 1) <= ms, n + step).otherwise(n)
+    )
+
+    def between(n: Column) -> Column:
+        low, high = F.get(bounds, n - 1), F.get(bounds, n)
+        return n + F.coalesce((ms - low) / (high - low), F.lit(0.0))
+
+    return F.get(F.transform(F.array(passed), between), 0)
 
 
 def _assign_chunks(unified: DataFrame, policy: SkewPolicy) -> tuple[DataFrame, bool]:
-    """Add `_chunk` (and `_chunk_ms`, NULL for light users).
+    """Add `_chunk` (and `_chunks`, NULL for light users).
 
     The heavy-key table is fetched once (at most `max_heavy_keys` rows) and used
     as a literal table, so every branch of the plan shares it; when no user is
@@ -155,16 +175,16 @@ def _assign_chunks(unified: DataFrame, policy: SkewPolicy) -> tuple[DataFrame, b
     if policy.heavy is not None:
         rows = list(policy.heavy)
     else:
-        rows = [(r[KEY], r["_chunk_ms"]) for r in heavy_keys(unified, policy).collect()]
+        rows = [tuple(r) for r in heavy_keys(unified, policy).collect()]
     if not rows:
-        out = unified.withColumn("_chunk_ms", F.lit(None).cast("long"))
+        out = unified.withColumn("_chunks", F.lit(None).cast("long"))
         return out.withColumn("_chunk", F.lit(0).cast("long")), False
-    heavy = spark.createDataFrame(rows, f"{KEY} string, _chunk_ms long")
+    heavy = spark.createDataFrame(rows, _HEAVY_SCHEMA)
     out = unified.join(F.broadcast(heavy), KEY, "left")
-    chunk = F.when(F.col("_chunk_ms").isNull(), F.lit(0).cast("long")).otherwise(
-        F.floor(to_millis("_t") / F.col("_chunk_ms")).cast("long")
+    chunk = F.when(F.col("_chunks").isNull(), F.lit(0).cast("long")).otherwise(
+        F.floor(_place(to_millis("_t"), F.col("_bounds")) * F.col("_chunks") / _BOUNDS).cast("long")
     )
-    return out.withColumn("_chunk", chunk), True
+    return out.withColumn("_chunk", chunk).drop("_bounds"), True
 
 
 def with_heavy_keys(
@@ -180,14 +200,14 @@ def with_heavy_keys(
     and cutting a superset of the heavy users is always exact, so one lookup
     over the whole serves every run."""
     rows = heavy_keys(_unify(positions, probes, probe_time), policy).collect()
-    return replace(policy, heavy=tuple((r[KEY], r["_chunk_ms"]) for r in rows))
+    return replace(policy, heavy=tuple(tuple(r) for r in rows))
 
 
 def _chunk_tables(chunked: DataFrame, depth: int) -> tuple[DataFrame, DataFrame]:
     """For split users only: per chunk the offset (positions in earlier chunks),
     the first arrival of the next chunk with positions, and the carry-in rows
     (the last `depth` positions before the chunk)."""
-    heavy = chunked.where(F.col("_chunk_ms").isNotNull())
+    heavy = chunked.where(F.col("_chunks").isNotNull())
     pos = heavy.where(F.col("_side") == 0)
     stats = heavy.groupBy(KEY, "_chunk").agg(
         F.sum(F.when(F.col("_side") == 0, 1).otherwise(0)).cast("long").alias("_npos"),
@@ -199,7 +219,7 @@ def _chunk_tables(chunked: DataFrame, depth: int) -> tuple[DataFrame, DataFrame]
     )
     if depth > 0:
         w_tail = Window.partitionBy(KEY, "_chunk").orderBy(
-            F.col("_t").desc(), F.col("_o1").desc_nulls_last(), F.col("_tb").desc_nulls_last()
+            F.col("_t").desc(), F.col("_cell").desc_nulls_last()
         )
         tails = (
             pos.withColumn("_r", F.row_number().over(w_tail))
@@ -208,7 +228,7 @@ def _chunk_tables(chunked: DataFrame, depth: int) -> tuple[DataFrame, DataFrame]
             .agg(
                 F.sort_array(
                     F.collect_list(
-                        F.struct((-F.col("_r")).alias("k"), "_t", "_o1", "_tb", "_elem")
+                        F.struct((-F.col("_r")).alias("k"), "_t", "_cell")
                     )
                 ).alias("_tail")
             )
@@ -233,9 +253,7 @@ def _chunk_tables(chunked: DataFrame, depth: int) -> tuple[DataFrame, DataFrame]
             KEY,
             F.col("c._t").alias("_t"),
             F.lit(0).alias("_side"),
-            F.col("c._o1").alias("_o1"),
-            F.col("c._tb").alias("_tb"),
-            F.col("c._elem").alias("_elem"),
+            F.col("c._cell").alias("_cell"),
             F.lit(True).alias("_carry"),
             "_chunk",
         )
@@ -254,12 +272,12 @@ def build_timeline(
     """Positions and probes of each user, chunked, with carry-in rows and chunk
     offsets attached, ready for windows over `(user_id, _chunk)`.
 
-    `positions` needs user_id, arrival_time, cell_id and source_file (prepared);
+    `positions` needs user_id, arrival_time and cell_id (prepared);
     `probes` needs user_id and the `probe_time` column; its other columns travel
     in `_probe`. `depth` is how many earlier positions a window must see."""
     unified = _unify(positions, probes, probe_time)
     chunked, any_heavy = _assign_chunks(unified, policy)
-    rows = chunked.drop("_chunk_ms")
+    rows = chunked.drop("_chunks")
     if not any_heavy:
         return rows.withColumn("_offset", F.lit(0).cast("long")).withColumn(
             "_next_first", F.lit(None).cast("timestamp")
@@ -269,22 +287,22 @@ def build_timeline(
         if "_probe" in rows.columns:
             carry = carry.withColumn("_probe", F.lit(None).cast(rows.schema["_probe"].dataType))
         rows = rows.unionByName(carry)
-    rows = rows.join(small, [KEY, "_chunk"], "left")
+    # Inputs may come partitioned by user alone, which would satisfy the windows
+    # and leave a heavy user in one task.
+    rows = rows.repartition(KEY, "_chunk").join(small, [KEY, "_chunk"], "left")
     return rows.withColumn("_offset", F.coalesce("_offset", F.lit(0).cast("long")))
 
 
-def _order_window() -> Window:
-    return Window.partitionBy(KEY, "_chunk").orderBy(
-        "_t", "_side", F.col("_o1").asc_nulls_first(), F.col("_tb").asc_nulls_first()
-    )
+def order_window() -> Window:
+    return Window.partitionBy(KEY, "_chunk").orderBy("_t", "_side", F.col("_cell").asc_nulls_first())
 
 
 def with_position_count(timeline: DataFrame) -> DataFrame:
     """_n: positions (carry-in included) at or before each row in its chunk;
     _m: the same without carry-in rows, so `_offset + _m` counts the user's
     positions at or before the row."""
-    running = _order_window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return timeline.withColumn("_n", F.count("_elem").over(running)).withColumn(
+    running = order_window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return timeline.withColumn("_n", F.count(_position(F.lit(1))).over(running)).withColumn(
         "_m", F.count(F.when(~F.col("_carry") & (F.col("_side") == 0), 1)).over(running)
     )
 
@@ -292,14 +310,14 @@ def with_position_count(timeline: DataFrame) -> DataFrame:
 def with_history(counted: DataFrame, depth: int) -> DataFrame:
     """_hist: the last `depth` positions up to each row, oldest first."""
     w = Window.partitionBy(KEY, "_chunk").orderBy("_n").rangeBetween(-(depth - 1), 0)
-    return counted.withColumn("_hist", F.collect_list("_elem").over(w))
+    return counted.withColumn("_hist", F.collect_list(element()).over(w))
 
 
 def with_next_arrival(counted: DataFrame) -> DataFrame:
     """_next: arrival of the position that follows each position (NULL for a
     user's last position)."""
     w = Window.partitionBy(KEY, "_chunk").orderBy("_n").rangeBetween(1, 1)
-    nxt = F.first(F.col("_elem.arrival_time"), ignorenulls=True).over(w)
+    nxt = F.first(_position(F.col("_t")), ignorenulls=True).over(w)
     return counted.withColumn("_next", F.coalesce(nxt, F.col("_next_first")))
 
 

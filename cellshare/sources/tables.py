@@ -43,16 +43,11 @@ def read_feed_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "feed_files")
 
 
-def prepare_positions(positions: DataFrame) -> DataFrame:
-    """Keep positions with a user and an arrival time; truncate times to ms.
-
-    `source_file` is kept when present: it only serves as a deterministic last
-    tiebreak between rows that agree on time and cell."""
+def prepare_positions(positions: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Keep positions with a user and an arrival time; truncate times to ms."""
     out = positions.where(F.col("user_id").isNotNull() & F.col("arrival_time").isNotNull())
     out = out.withColumn("arrival_time", truncate_ms("arrival_time"))
-    if "source_file" not in positions.columns:
-        out = out.withColumn("source_file", F.lit(None).cast("string"))
-    return out.select("arrival_time", "user_id", "cell_id", "source_file")
+    return out.select("arrival_time", "user_id", "cell_id", *keep)
 
 
 def prepare_flows(flows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

@@ -35,4 +35,4 @@ def test_daily_report_pushes_the_day_filter_to_the_scan(spark):
 
 def test_history_scan_reads_only_needed_columns(spark):
     plan = _plan(timelines.position_history(spark, os.path.join(data_root(), "sf0.001")))
-    assert "ReadSchema: struct<arrival_time:timestamp,user_id:string,cell_id:string,source_file:string>" in plan
+    assert "ReadSchema: struct<arrival_time:timestamp,user_id:string,cell_id:string>" in plan

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import os
+import re
 
 from cellshare.operators import asof
-from cellshare.operators.timeline import SkewPolicy, heavy_keys
+from cellshare.operators.timeline import SkewPolicy, build_timeline, heavy_keys
 from cellshare.operators.visits import sub_flows, uncapped_visits
 from cellshare.plans.report import usage_report_frames
 from cellshare.sources.tables import prepare_flows, prepare_positions, read_flows, read_positions
@@ -77,3 +78,28 @@ def test_sampled_chunking_equals_plain(spark):
     sampled = SkewPolicy(rows_per_chunk=40, sampled_rows_per_chunk=10, max_chunks_per_key=64)
     assert _bag(sub_flows(pos, fl, policy=sampled)) == _bag(sub_flows(pos, fl))
     assert _bag(uncapped_visits(pos, fl, sampled)) == _bag(uncapped_visits(pos, fl))
+
+
+def test_odd_times_and_bursts_do_not_fill_a_chunk(spark):
+    """One user with 20,000 reports, half of them within a minute, and one of 1970."""
+    pos = spark.range(20_000).selectExpr(
+        "'u' AS user_id",
+        "timestamp_millis(1709500000000 + if(id % 2 = 0, id, id * 30000)) AS arrival_time",
+        "'c' AS cell_id",
+    )
+    pos = pos.unionByName(spark.sql("SELECT 'u' AS user_id, TIMESTAMP '1970-01-02' AS arrival_time, 'c' AS cell_id"))
+    timeline = build_timeline(pos, depth=0, policy=SkewPolicy(rows_per_chunk=500))
+    chunks = [r["count"] for r in timeline.groupBy("_chunk").count().collect()]
+    assert sum(chunks) == 20_001 and max(chunks) <= 1000
+
+
+def test_heavy_users_are_dealt_by_chunk_after_joins_on_the_user(spark):
+    pos, _ = _feeds(spark, "sf0.001")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        some = pos.join(pos.select("user_id").distinct(), "user_id", "left_semi")
+        plan = asof.position_history(some, policy=TINY)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert re.search(r"hashpartitioning\(user_id#\d+, _chunk#\d+L", plan)
