@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from cellshare.functions.timefns import DAY_MS, HALF_HOUR_MS
 from cellshare.operators.slicing import running_total, split_by_clock, with_prorated
@@ -219,14 +220,14 @@ def usage_report_tolerance(spark, base_dir: str) -> DataFrame:
     """The report with slot 0 limited to positions at most 24 hours before the
     flow's end (the reading of the as-of window as a join bound)."""
     pos, fl = _feeds(spark, base_dir)
-    return usage_report_frames(pos, fl, tolerance_ms=DAY_MS)
+    return usage_report_frames(pos, fl, tolerance_ms=DAY_MS, ordered=False)
 
 
 def usage_report_uncapped(spark, base_dir: str) -> DataFrame:
     """The report with no slot depth, no history horizon and no bucket cap, so a
     matched flow's bytes are spread over all of the time it has positions for."""
     pos, fl = _feeds(spark, base_dir)
-    return usage_report_frames(pos, fl, depth=None, horizon_ms=None, max_buckets=None)
+    return usage_report_frames(pos, fl, depth=None, horizon_ms=None, max_buckets=None, ordered=False)
 
 
 def report_for_day(spark, base_dir: str, day: str) -> DataFrame:
@@ -244,32 +245,29 @@ def report_for_day(spark, base_dir: str, day: str) -> DataFrame:
     lo, hi = utc_literal(f"{d0:%Y-%m-%d %H:%M:%S}"), utc_literal(f"{d1:%Y-%m-%d %H:%M:%S}")
     fl = fl.where((F.col("flow_end_time") >= lo) & (F.col("flow_end_time") < hi))
     pos = pos.where(F.col("arrival_time") < hi)
-    rep = usage_report_frames(pos, fl)
+    rep = usage_report_frames(pos, fl, ordered=False)
     return rep.select(F.lit(d0.date()).alias("day"), *REPORT_COLUMNS)
 
 
-def write_day_partition(report_day: DataFrame, table_path: str) -> None:
-    """Replace partition `day` of the report table at `table_path` (other days are
-    left alone; rerunning a day gives the same partition)."""
-    (
-        report_day.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("day")
-        .parquet(table_path)
-    )
+def write_day_partition(report_day: DataFrame, table_path: str, day: str) -> None:
+    """Replace partition `day` of the report table at `table_path`, also by an empty
+    one. Other days are left alone; rerunning a day gives the same partition."""
+    report_day.drop("day").write.mode("overwrite").parquet(f"{table_path}/day={day}")
 
 
 BACKFILL_DAY = "2024-03-06"
 
 
-def usage_report_by_day(spark, base_dir: str, day: str = BACKFILL_DAY) -> DataFrame:
-    """Daily backfill of one UTC day, written as that day's partition of a report
-    table and read back."""
+def usage_report_by_day(spark, base_dir: str, day: str = BACKFILL_DAY, table: str | None = None) -> DataFrame:
+    """Daily backfill of one UTC day, written as that day's partition of the report
+    table at path `table` (a new one if None) and read back."""
+    from cellshare.sources.schemas import REPORT
     from cellshare.sources.sinks import new_path
 
-    path = new_path(spark, "usage_report_by_day")
-    write_day_partition(report_for_day(spark, base_dir, day), path)
-    out = spark.read.parquet(path).where(F.col("day") == F.lit(day).cast("date"))
+    path = table or new_path(spark, "usage_report_by_day")
+    write_day_partition(report_for_day(spark, base_dir, day), path, day)
+    schema = StructType([*REPORT.fields, StructField("day", DateType())])
+    out = spark.read.schema(schema).parquet(path).where(F.col("day") == F.lit(day).cast("date"))
     return out.select("day", *REPORT_COLUMNS)
 
 
@@ -312,21 +310,26 @@ def sub_flow_slices_uncapped(spark, base_dir: str) -> DataFrame:
 
 
 def sub_flow_report(spark, base_dir: str) -> DataFrame:
-    """The report query over the stored sub-flow table."""
-    return report_from_slices(slices_from_sub_flows(_stored_sub_flows(spark, base_dir)))
+    """The report query over the stored sub-flow table, written and read back in
+    report order."""
+    from cellshare.sources.sinks import write_and_read
+
+    report = report_from_slices(slices_from_sub_flows(_stored_sub_flows(spark, base_dir)), ordered=False)
+    return write_and_read(report, "sub_flow_report").orderBy(*REPORT_ORDER)
 
 
 def usage_report_via_sub_flows(spark, base_dir: str) -> DataFrame:
     """Two stages through storage: the splitting stage writes the sub-flow table,
     then the report query reads the written table back."""
-    from cellshare.sources.sinks import new_path, write_parquet
+    from cellshare.sources.sinks import new_path, write_and_read, write_parquet
     from cellshare.sources.schemas import SUB_FLOWS
 
     pos, fl = _feeds(spark, base_dir)
     path = new_path(spark, "sub_flows")
     write_parquet(sub_flow_table(pos, fl), path)
     stored = spark.read.schema(SUB_FLOWS).parquet(path)
-    return report_from_slices(slices_from_sub_flows(prepare_sub_flows(stored)))
+    report = report_from_slices(slices_from_sub_flows(prepare_sub_flows(stored)), ordered=False)
+    return write_and_read(report, "usage_report_via_sub_flows").orderBy(*REPORT_ORDER)
 
 
 def delivery_time(file_col: str) -> "F.Column":
@@ -396,7 +399,7 @@ def first_new_day_per_run(positions: DataFrame, flows: DataFrame, cuts: list) ->
             run.alias("_run"), F.to_date(utc_wall_clock(t)).alias("_day")
         )
 
-    days = run_days(prepare_positions(positions), "arrival_time").unionByName(
+    days = run_days(prepare_positions(positions, keep=("source_file",)), "arrival_time").unionByName(
         run_days(prepare_flows(flows, keep=("source_file",)), "flow_end_time")
     )
     return {r["_run"]: r["_since"] for r in days.groupBy("_run").agg(F.min("_day").alias("_since")).collect()}
