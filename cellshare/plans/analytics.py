@@ -2,11 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellshare.functions.allocation import bucket_indexes, piece_end, piece_start, prorate
-from cellshare.functions.timefns import DAY_MS, HALF_HOUR_MS, diff_ms, floor_to, truncate_ms
+from cellshare.functions.timefns import (
+    HALF_HOUR_MS,
+    diff_ms,
+    floor_to,
+    from_millis,
+    to_millis,
+    truncate_ms,
+    utc_wall_clock,
+)
 from cellshare.operators.asof import flows_with_history
 from cellshare.operators.slicing import running_total, split_by_clock, with_prorated
 from cellshare.plans.report import slices_from_sub_flows
@@ -246,3 +254,47 @@ def cell_handover_counts(spark, base_dir: str) -> DataFrame:
     """Cell-to-cell moves per half hour from consecutive position reports: the
     mobility load next to the data load."""
     return handovers(read_positions(spark, base_dir))
+
+
+def daily_peaks(slices: DataFrame) -> DataFrame:
+    """Per cell and UTC day: attributed bytes, the clock half hour with the most of
+    them, and the most slices at one instant with the first such instant.
+
+    No slice crosses a clock half hour, so concurrency is counted within each one:
+    slices add one at their start and take one away at their end. Changes at the same
+    instant are summed before the shuffle, and a busy cell spreads over its half hours."""
+    half_hour = floor_to("interval_start_time", HALF_HOUR_MS).alias("half_hour")
+    starts = slices.select(
+        "cell_id", half_hour, F.col("interval_start_time").alias("at"), F.lit(1).alias("change"), "interval_bytes"
+    )
+    ends = slices.select(
+        "cell_id", half_hour, F.col("interval_end_time").alias("at"), F.lit(-1).alias("change"),
+        F.lit(None).cast("long").alias("interval_bytes"),
+    )
+    changes = starts.unionByName(ends).groupBy("cell_id", "half_hour", "at").agg(
+        F.sum("change").alias("change"), F.sum("interval_bytes").alias("bytes")
+    )
+    so_far = Window.partitionBy("cell_id", "half_hour").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    flows = F.struct(F.sum("change").over(so_far).alias("flows"), (-to_millis("at")).alias("earliest"))
+    per_half_hour = changes.withColumn("flows", flows).groupBy("cell_id", "half_hour").agg(
+        F.sum("bytes").alias("bytes"), F.max("flows").alias("flows")
+    )
+    busiest = F.max(F.struct("bytes", (-to_millis("half_hour")).alias("earliest")))
+    days = per_half_hour.groupBy("cell_id", F.to_date(utc_wall_clock("half_hour")).alias("day")).agg(
+        F.sum("bytes").alias("day_bytes"), busiest.alias("busiest"), F.max("flows").alias("most")
+    )
+    return days.select(
+        "cell_id",
+        "day",
+        "day_bytes",
+        from_millis(-F.col("busiest.earliest")).alias("peak_start"),
+        F.col("busiest.bytes").alias("peak_bytes"),
+        F.col("most.flows").alias("peak_flows"),
+        from_millis(-F.col("most.earliest")).alias("peak_flows_time"),
+    )
+
+
+def cell_daily_peaks(spark, base_dir: str) -> DataFrame:
+    """Capacity planning: each cell's busiest half hour per day and the most flows it
+    carried at one moment."""
+    return daily_peaks(report_slices(spark, base_dir))

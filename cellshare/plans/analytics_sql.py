@@ -90,3 +90,28 @@ SELECT user_id, flow_id, {_ts('s')} AS flow_start_time, {_ts('e')} AS flow_end_t
        CAST(sum(ve - vs) AS DOUBLE) / CAST(e - s AS DOUBLE) AS dwell_share
 FROM ({visits_sql()}) v
 GROUP BY fid, user_id, flow_id, s, e, cell_id"""
+
+CELL_DAILY_PEAKS_SQL = f"""
+WITH r AS (SELECT *, CAST(interval_start_time AS DATE) AS day FROM ({USAGE_REPORT_SQL}) x),
+h AS (
+  SELECT cell_id, day, time_bucket(INTERVAL 30 MINUTE, interval_start_time) AS p, sum(interval_bytes) AS b
+  FROM r GROUP BY ALL
+),
+peak AS (
+  SELECT *, row_number() OVER (PARTITION BY cell_id, day ORDER BY b DESC NULLS LAST, p) AS n,
+         sum(b) OVER (PARTITION BY cell_id, day) AS day_bytes
+  FROM h
+),
+-- The count only rises when a slice starts, so looking at the starts is enough.
+at_start AS (
+  SELECT t.cell_id, t.day, t.instant, count(*) AS flows
+  FROM (SELECT DISTINCT cell_id, day, interval_start_time AS instant FROM r) t
+  JOIN r ON r.cell_id IS NOT DISTINCT FROM t.cell_id AND r.day = t.day
+        AND r.interval_start_time <= t.instant AND r.interval_end_time > t.instant
+  GROUP BY ALL
+),
+most AS (SELECT *, row_number() OVER (PARTITION BY cell_id, day ORDER BY flows DESC, instant) AS n FROM at_start)
+SELECT p.cell_id, p.day, CAST(p.day_bytes AS BIGINT) AS day_bytes, p.p AS peak_start,
+       CAST(p.b AS BIGINT) AS peak_bytes, m.flows AS peak_flows, m.instant AS peak_flows_time
+FROM peak p JOIN most m ON m.cell_id IS NOT DISTINCT FROM p.cell_id AND m.day = p.day
+WHERE p.n = 1 AND m.n = 1"""

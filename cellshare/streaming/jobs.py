@@ -269,6 +269,40 @@ def run_sub_flow_report_stream(spark, drop_dir, root, files_per_trigger=DEFAULT_
     return read_output(spark, layout, "report", ended).orderBy(*REPORT_ORDER)
 
 
+# -- a lookup table kept current ----------------------------------------------
+
+
+def latest_cells(positions: DataFrame) -> DataFrame:
+    """Each user's last position in order of arrival time, then cell (null first)."""
+    last = F.max(F.struct("arrival_time", "cell_id")).alias("last")
+    return prepare_positions(positions).groupBy("user_id").agg(last).select("user_id", "last.cell_id", "last.arrival_time")
+
+
+def current_cells(spark: SparkSession, root: str) -> DataFrame:
+    """The lookup table of `run_current_user_cells` as its newest whole version holds it."""
+    layout = StreamLayout(root)
+    newest = spark.read.parquet(layout.commits).agg(F.max("batch_id")).first()[0]
+    return spark.read.parquet(layout.state(newest))
+
+
+def run_current_user_cells(spark, drop_dir, root, files_per_trigger=DEFAULT_FILES_PER_TRIGGER):
+    """The latest cell of each user, kept current as position reports land.
+
+    Spark's state store keeps one position per user. Every micro-batch writes a whole
+    version of the table before it is named as the newest, so readers never see a user
+    twice or missing, and a repeated micro-batch writes its own version again. A late
+    report counts but never replaces a newer one."""
+    layout = StreamLayout(root)
+
+    def publish(table: DataFrame, batch_id: int) -> None:
+        table.write.mode("overwrite").parquet(layout.state(batch_id))
+        spark.createDataFrame([(batch_id,)], "batch_id bigint").write.mode("append").parquet(layout.commits)
+
+    positions = delivery_stream(spark, drop_dir, files_per_trigger).where(F.col("feed") == POSITIONS)
+    run_delivery_stream(latest_cells(positions), publish, layout, output_mode="complete")
+    return current_cells(spark, root)
+
+
 # -- the side output as a batch job ----------------------------------------------
 
 

@@ -87,3 +87,12 @@ SELECT *, 'added' AS revision FROM (
 UNION ALL
 SELECT *, 'removed' AS revision FROM (
   SELECT * FROM ({USAGE_REPORT_STREAM_SQL}) b EXCEPT ALL SELECT * FROM ({USAGE_REPORT_SQL}) a) y"""
+
+CURRENT_USER_CELLS_SQL = """
+SELECT user_id, cell_id, arrival_time
+FROM (
+  SELECT user_id, cell_id, make_timestamp(epoch_us(arrival_time) // 1000 * 1000) AS arrival_time,
+         row_number() OVER (PARTITION BY user_id
+                            ORDER BY epoch_us(arrival_time) // 1000 DESC, cell_id DESC NULLS LAST) AS n
+  FROM cell_reports WHERE user_id IS NOT NULL
+) p WHERE n = 1"""

@@ -90,3 +90,15 @@ def test_cluster_needs_a_shared_folder():
 
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         work_dir(Session())
+
+
+def test_current_cells_ignore_older_reports_and_survive_a_restart(spark):
+    drop, root = new_path(spark, "drop"), new_path(spark, "root")
+    os.makedirs(drop)
+    _land(spark, drop, 1)
+    jobs.run_current_user_cells(spark, drop, root, 1)
+    _land(spark, drop, 0)
+    _land(spark, drop, 2)
+    jobs.run_current_user_cells(spark, drop, root, 1)
+    table = jobs.run_current_user_cells(spark, drop, root, 1)
+    assert [tuple(r) for r in table.collect()] == [("u1", "b", _at(14))]
