@@ -12,7 +12,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -67,12 +66,13 @@ class FactorisationMachine:
         return 1 / (1 + np.exp(-np.clip(self.bias + linear + (sums**2).sum(1) / 2, -30, 30)))
 
 
-def _select(rows: np.ndarray, slots: np.ndarray, labels: np.ndarray, terms: int, least_z: float) -> np.ndarray:
+def _select(texts: list[np.ndarray], labels: np.ndarray, terms: int, least_z: float) -> np.ndarray:
     """The slots that tell most about the label: shares of texts that hold them
     differ between labels by at least `least_z` standard errors."""
-    size, count = 1 << SLOT_BITS, np.maximum(np.bincount(labels, minlength=2), 1)
-    positive = np.bincount(slots[labels[rows] == 1], minlength=size)
-    every = np.bincount(slots, minlength=size)
+    count, held = np.maximum(np.bincount(labels, minlength=2), 1), np.zeros((2, 1 << SLOT_BITS), np.int32)
+    for slots, label in zip(texts, labels, strict=True):
+        held[label, slots] += 1  # slots are distinct within a text
+    positive, every = held[1], held.sum(0)
     share = every / len(labels)
     error = np.sqrt(np.maximum(share * (1 - share), 1 / len(labels) ** 2) * (1 / count[0] + 1 / count[1]))
     z = np.abs(positive / count[1] - (every - positive) / count[0]) / error
@@ -86,15 +86,12 @@ def train(
 ) -> FactorisationMachine:
     """Fit the machine to term sets and 0/1 labels by mini-batch Adagrad."""
     labels = np.asarray(labels, np.int64)
-    rows = np.repeat(np.arange(len(texts)), [len(x) for x in texts])
-    slots = np.concatenate([*texts, np.zeros(0, np.int32)]).astype(np.int64)
     if not len(labels):
         return FactorisationMachine(np.zeros(0, np.int64), 0.0, np.zeros(0), np.zeros((0, rank)))
-    selected = _select(rows, slots, labels, terms, least_z)
+    selected = _select(texts, labels, terms, least_z)
     index = np.full(1 << SLOT_BITS, -1)
     index[selected] = np.arange(len(selected))
-    rows, found = rows[index[slots] >= 0], index[slots][index[slots] >= 0]
-    bounds = np.searchsorted(rows, np.arange(len(texts) + 1))
+    found = [at[at >= 0] for at in (index[x] for x in texts)]
 
     rng = np.random.default_rng(seed)
     share = (labels.sum() + 1) / (len(labels) + 2)
@@ -105,7 +102,7 @@ def train(
         for batch in np.array_split(order, max(1, len(order) // 256)):
             x = np.zeros((len(batch), len(selected)))
             for i, text in enumerate(batch):
-                x[i, found[bounds[text] : bounds[text + 1]]] = 1
+                x[i, found[text]] = 1
             machine = FactorisationMachine(selected, parts[0][0], parts[1], parts[2])
             error = 1 / (1 + np.exp(-np.clip(machine.margins(x), -30, 30))) - labels[batch]
             sums = x @ parts[2]
@@ -144,9 +141,10 @@ def fit(docs: DataFrame, labels: DataFrame, label: str, max_rows: int = 12_000,
                 )
 
     known = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-    rows: pd.DataFrame = known.select("text", "label").mapInArrow(sets, "label int, terms binary").toPandas()
-    rows = rows.sort_values(["label", "terms"])  # tasks end in any order; the model must not depend on it
-    return train([np.frombuffer(x, np.int32) for x in rows["terms"]], rows["label"].to_numpy(), **options)
+    rows = known.select("text", "label").mapInArrow(sets, "label int, terms binary").toArrow()
+    # Tasks end in any order; the model must not depend on it.
+    rows = rows.sort_by([("label", "ascending"), ("terms", "ascending")])
+    return train([np.frombuffer(x.as_buffer(), np.int32) for x in rows["terms"]], rows["label"].to_numpy(), **options)
 
 
 def score(text: str, machine: FactorisationMachine) -> Column:
