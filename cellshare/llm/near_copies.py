@@ -145,7 +145,11 @@ def _linked(common: int, one: int, other: int, percent: int) -> bool:
 def _compare_with_hubs(pairs: DataFrame, percent: int) -> DataFrame:
     """Whether entries are links of their hub. If the hub has others, also their
     `differences` from it, and how many of these (`posts`) anyone must be posted
-    under, so that whoever shares the least common number meets one."""
+    under, so that whoever shares the least common number meets one.
+
+    `slack` bounds pairs of entries: x and y with n common differences from their
+    hub are links if slack(x) + slack(y) + 2 * (100 + percent) * n >= 0, because
+    |x & y| = |hub| - missing(x) - missing(y) + n."""
 
     def rows(batches):
         for batch in batches:
@@ -153,43 +157,49 @@ def _compare_with_hubs(pairs: DataFrame, percent: int) -> DataFrame:
             for entry, hub, more, one, other in zip(*(x.to_pylist() for x in batch.columns), strict=True):
                 x, h = np.frombuffer(one, np.uint64), np.frombuffer(other, np.uint64)
                 common = np.intersect1d(x, h, assume_unique=True)
-                differences, posts = None, 0
+                differences, posts, slack = None, 0, 0
                 if more:
                     added, missing = np.setdiff1d(x, common, True), np.setdiff1d(h, common, True) ^ _MISSING
                     differences = np.concatenate((added, missing)).view(np.int64).tolist()
                     posts = len(differences) - _least_common(len(added), len(missing), percent) + 1
-                out.append((entry, hub, _linked(len(common), len(x), len(h), percent), posts, differences))
-            columns = list(zip(*out, strict=True)) or [[]] * 5
-            kinds = (pa.int64(), pa.int64(), pa.bool_(), pa.int32(), pa.list_(pa.int64()))
+                    slack = (100 + percent) * (len(h) - 2 * len(missing)) - 2 * percent * len(x)
+                out.append((entry, hub, _linked(len(common), len(x), len(h), percent), posts, slack, differences))
+            columns = list(zip(*out, strict=True)) or [[]] * 6
+            kinds = (pa.int64(), pa.int64(), pa.bool_(), pa.int32(), pa.int64(), pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(x, t) for x, t in zip(columns, kinds, strict=True)], ["entry", "hub", "link", "posts", "differences"]
+                [pa.array(x, t) for x, t in zip(columns, kinds, strict=True)], ["entry", "hub", "link", "posts", "slack", "differences"]
             )
 
-    schema = "entry long, hub long, link boolean, posts int, differences array<long>"
+    schema = "entry long, hub long, link boolean, posts int, slack long, differences array<long>"
     return pairs.select("entry", "hub", "more", "set_1", "set_2").mapInArrow(rows, schema)
 
 
-def _pairs_without_hub(hubs: DataFrame) -> DataFrame:
+def _pairs_without_hub(hubs: DataFrame, percent: int) -> DataFrame:
     """Pairs `a`, `b` of entries under one hub that may be links though `a` is no
     link of the hub. They share one of b's rarest differences, which is also one of
-    a's rarest if b is no link of the hub either."""
+    a's rarest if b is no link of the hub either. Where a link's two lists first
+    meet, enough differences follow in both for it to be one (`slack`)."""
     every = hubs.select(
-        "hub", "entry", "link", F.size("differences").alias("count"), "posts", F.explode("differences").alias("shingle")
+        "hub", "entry", "link", "slack", F.size("differences").alias("count"), "posts", F.explode("differences").alias("shingle")
     ).withColumn("key", F.xxhash64("hub", "shingle"))
     # Differences of one entry only stand first in the order and need no posting.
     first = F.col("posts") - F.col("count") + F.size("found")
     shared = (
         every.join(keys_met_again(every, "key", "_key"), F.col("key") == F.col("_key"))
-        .groupBy("hub", "entry", "link", "posts", "count")
+        .groupBy("hub", "entry", "link", "slack", "posts", "count")
         .agg(F.sort_array(F.collect_list(F.struct("times", "key"))).alias("found"))
-        .select("entry", "link", first.alias("first"), F.posexplode("found").alias("place", "at"))
-        .select("entry", "link", (F.col("place") < F.col("first")).alias("rare"), F.col("at.key").alias("key"))
+        .select("entry", "link", "slack", first.alias("first"), F.size("found").alias("size"), F.posexplode("found").alias("place", "at"))
+        .select(
+            "entry", "link", "slack", (F.col("place") < F.col("first")).alias("rare"), (F.col("size") - F.col("place")).alias("rest"),
+            F.col("at.key").alias("key"),
+        )
     )
-    probes = shared.where("not link").select(F.col("entry").alias("a"), "key", F.col("rare").alias("rare_in_a"))
-    posts = shared.where("rare").select(F.col("entry").alias("b"), F.col("key").alias("_key"), "link")
+    probes = shared.where("not link").select(F.col("entry").alias("a"), "key", F.col("rare").alias("rare_in_a"), "slack", "rest")
+    posts = shared.where("rare").select(F.col("entry").alias("b"), F.col("key").alias("_key"), "link", F.col("slack").alias("_slack"), F.col("rest").alias("_rest"))
+    enough = F.col("slack") + F.col("_slack") + 2 * (100 + percent) * F.least("rest", "_rest") >= 0
     once = F.col("rare_in_a") & (F.col("a") < F.col("b"))
     return (
-        probes.join(posts, (F.col("key") == F.col("_key")) & (F.col("a") != F.col("b")) & (F.col("link") | once))
+        probes.join(posts, (F.col("key") == F.col("_key")) & (F.col("a") != F.col("b")) & (F.col("link") | once) & enough)
         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         .distinct()
     )
@@ -235,7 +245,7 @@ def near_copies(docs: DataFrame, percent: int = 80) -> DataFrame:
     sets = write_and_read(sets, "shingle-sets")
 
     hubs = write_and_read(_compare_with_hubs(_with_sets(pairs, sets, "entry", "hub"), percent), "hub-links")
-    others = _pairs_without_hub(hubs.where("differences is not null"))
+    others = _pairs_without_hub(hubs.where("differences is not null"), percent)
     links = hubs.where("link").select(F.col("entry").alias("a"), F.col("hub").alias("b"))
     classes = connected_components(links.union(_confirmed(_with_sets(others, sets, "a", "b"), percent)))
 
