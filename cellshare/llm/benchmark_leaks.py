@@ -1,10 +1,10 @@
 """Find benchmark items that training documents repeat, also with words changed.
 
-Documents and items meet on spaced seeds: hashes under fixed masks that look at
-two blocks of four words and ignore those between. A changed word in an ignored
-place leaves the seed as it is. Items are hashed at every word, documents only at
-every fourth, which finds the same matches with a quarter of the seeds. Around a
-hit, the item is laid over the document and equal words are counted.
+k changed words leave a copy in k + 1 runs of equal words at most, so one of the runs
+has at least the equal words' share of it. Documents and items meet on seeds of that
+many words, hashed at every word: 3 for 12 equal words in 15. So every copy with enough
+equal words is met. It also has a least number of seeds in common, which drops most
+chance hits. For the rest, the item is laid over the document and equal words are counted.
 """
 
 from __future__ import annotations
@@ -15,41 +15,31 @@ from pyspark.sql import functions as F
 from cellshare.llm.columns import broadcast_if_small
 from cellshare.sources.sinks import write_and_read
 
-BLOCK = 4
-# 1: the word counts, 0: it is ignored.
-MASKS = ("11111111", "111100001111", "1111000000001111")
-_SECOND = tuple(mask.rindex("1") + 1 - BLOCK for mask in MASKS)
+SHORTEST = 8
 
 
-def _tokens(text: Column) -> Column:
-    """Hashes of the text's runs of letters and digits, in lower case."""
-    words = F.filter(F.split(F.lower(text), r"[^\p{L}\p{M}\p{N}]+"), lambda x: x != "")
-    return F.transform(words, lambda x: F.xxhash64(x))
-
+def _words(text: Column) -> Column:
+    """The text's runs of letters and digits, in lower case."""
+    return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{M}\p{N}]+"), "")
 
-def _block(tokens: Column, start: Column) -> Column:
-    return F.xxhash64(F.slice(tokens, start + 1, BLOCK))
 
+def _tokens(text: Column) -> Column:
+    return F.transform(_words(text), lambda x: F.xxhash64(x))
 
-def _with_seeds(rows: DataFrame, stride: int) -> DataFrame:
-    """Replace `tokens` by one row per seed: `seed` and the `place` of its first word.
 
-    Masks are numbered, so that seeds meet under the same mask only."""
-    last = F.floor((F.size("tokens") - BLOCK) / stride).cast("int")
-    blocks = F.transform(F.sequence(F.lit(0), last), lambda i: _block(F.col("tokens"), i * stride))
-    found = rows.where(F.size("tokens") >= 2 * BLOCK).withColumn("blocks", blocks)
+def _with_seeds(rows: DataFrame, sizes: list[int]) -> DataFrame:
+    """Replace `words` by one row per seed of each size: `seed`, `seed_words` (its size)
+    and the `place` of its first word."""
 
-    def seeds(first: Column, i: Column) -> Column:
-        second = [F.get("blocks", i + n // stride) for n in _SECOND]
-        hashes = [F.when(x.isNotNull(), F.xxhash64(first, x, F.lit(n))) for n, x in enumerate(second)]
-        return F.struct((i * stride).alias("place"), F.array(*hashes).alias("seeds"))
+    def seed(size: int) -> Column:
+        run = [F.get("words", F.col("place") + i) for i in range(size)]
+        return F.struct(F.lit(size).alias("seed_words"), F.when(run[-1].isNotNull(), F.xxhash64(*run)).alias("seed"))
 
+    kept = [x for x in rows.columns if x != "words"]
     return (
-        found.select(*[x for x in rows.columns if x != "tokens"], F.explode(F.transform("blocks", seeds)).alias("at"))
-        .select("*", F.explode("at.seeds").alias("seed"))
+        rows.select("*", F.posexplode("words").alias("place", "_word"))
+        .select(*kept, "place", F.inline(F.array(*map(seed, sizes))))
         .where("seed is not null")
-        .withColumn("place", F.col("at.place"))
-        .drop("at")
     )
 
 
@@ -74,30 +64,44 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, length: int = 15, sim
     docs: `doc_id`, `text`; benchmark: `item_id`, `text`. A leak has `length` words
     in a row (or all words of a shorter item) of which a share of `similarity` is
     equal, case and punctuation aside: `equal_words` of `compared_words`, from word
-    `doc_word` of the document on. Copies with one changed word in 15, or two in
-    19, are always found; copies with more changes are found if two blocks of four
-    words near each other are whole. Items of fewer than 8 words say too little and
-    are left out, as are null ids and texts. Repeated ids count as one document."""
-    items = benchmark.where("item_id is not null").select("item_id", _tokens(F.col("text")).alias("tokens"))
-    items = write_and_read(items.where(F.size("tokens") >= 2 * BLOCK), "benchmark-tokens")
-    index = write_and_read(_with_seeds(items, 1), "benchmark-seeds").withColumnRenamed("place", "item_place")
-    known = docs.where("doc_id is not null and text is not null").select("doc_id", _tokens(F.col("text")).alias("tokens"))
+    `doc_word` of the document on. All leaks are found, wherever the changed words
+    are. Items of fewer than 8 words say too little and are left out, as are null
+    ids and texts. Repeated ids count as one document."""
+    compared = F.least(F.lit(length), F.size("words"))
+    equal = F.greatest(F.ceil(compared * similarity), F.lit(1))
+    changed = F.col("compared_words") - F.col("least_equal")
+    items = (
+        benchmark.where("item_id is not null and text is not null")
+        .select("item_id", _words(F.col("text")).alias("words"), _tokens(F.col("text")).alias("item"))
+        .where(F.size("words") >= SHORTEST)
+        .withColumns({"compared_words": compared, "least_equal": equal.cast("int")})
+        .withColumn("seed_words", F.ceil(F.col("least_equal") / (changed + 1)).cast("int"))
+        # A changed word spoils as many seeds as a seed has words.
+        .withColumn("least_seeds", F.col("compared_words") + 1 - F.col("seed_words") * (changed + 1))
+    )
+    items = write_and_read(items, "benchmark-items")
+    sizes = sorted(x.seed_words for x in items.select("seed_words").distinct().collect()) or [1]
+    own = items.select("item_id", "words", "least_seeds", F.col("seed_words").alias("_size"))
+    index = _with_seeds(own, sizes).where("seed_words = _size").withColumnRenamed("place", "item_place").drop("_size")
+    index = write_and_read(index, "benchmark-seeds")
+    known = docs.where("doc_id is not null and text is not null").select("doc_id", _words(F.col("text")).alias("words"))
     hits = (
-        _with_seeds(known, BLOCK)
-        .join(broadcast_if_small(index), "seed")
-        .select("doc_id", "item_id", (F.col("place") - F.col("item_place")).alias("shift"))
-        .distinct()
+        _with_seeds(known, sizes)
+        .join(broadcast_if_small(index), ["seed", "seed_words"])
+        .groupBy("doc_id", "item_id", (F.col("place") - F.col("item_place")).alias("shift"))
+        .agg(F.count("*").alias("seeds"), F.min("least_seeds").alias("least_seeds"))
+        .where("seeds >= least_seeds")
+        .select("doc_id", "item_id", "shift")
     )
-    hits = write_and_read(hits, "benchmark-hits").join(broadcast_if_small(items, 100_000), "item_id")
-    hits = write_and_read(hits.withColumnRenamed("tokens", "item"), "benchmark-overlaps")
+    laid = items.select("item_id", "item", "compared_words", "least_equal")
+    hits = write_and_read(hits, "benchmark-hits").join(broadcast_if_small(laid, 100_000), "item_id")
+    hits = write_and_read(hits, "benchmark-overlaps")
     texts = docs.where("text is not null").select("doc_id", "text")
-    compared = F.least(F.lit(length), F.size("item"))
     return (
         texts.join(broadcast_if_small(hits, 200_000), "doc_id")
         .withColumn("tokens", _tokens(F.col("text")))
-        .withColumn("compared_words", compared)
-        .withColumn("equal_words", _most_equal(F.col("item"), F.col("tokens"), F.col("shift"), compared))
-        .where(F.col("equal_words") >= F.ceil(compared * similarity))
+        .withColumn("equal_words", _most_equal(F.col("item"), F.col("tokens"), F.col("shift"), F.col("compared_words")))
+        .where("equal_words >= least_equal")
         .groupBy("doc_id", "item_id")
         .agg(F.max(F.struct("equal_words", "compared_words", F.greatest("shift", F.lit(0)).alias("doc_word"))).alias("best"))
         .select("doc_id", "item_id", "best.*")

@@ -6,6 +6,7 @@ operators' own."""
 from __future__ import annotations
 
 import collections
+import itertools
 import os
 import random
 import re
@@ -121,6 +122,40 @@ def test_leaks_with_changed_words(spark):
     assert benchmark_leaks(_docs(spark, docs), bench.limit(0)).count() == 0
 
 
+def _leaks_one_by_one(docs, items, length=15):
+    """All leaks by laying each item over each document at every word."""
+    found = {}
+    for (i, doc), (k, item) in itertools.product(enumerate(docs), enumerate(items)):
+        n = min(length, len(item))
+        for shift in range(n - len(item), len(doc) - n + 1):
+            equal = [0 <= j + shift < len(doc) and doc[j + shift] == x for j, x in enumerate(item)]
+            inside = range(max(0, -shift), min(len(item), len(doc) - shift) - n + 1)
+            most = max((sum(equal[j : j + n]) for j in inside), default=0)
+            if 5 * most >= 4 * n:
+                found[i, k] = max(found.get((i, k), (0,)), (most, n, max(shift, 0)))
+    return found
+
+
+def test_leaks_are_those_found_one_by_one(spark):
+    rng = random.Random(8)
+    items = [_words(rng, n, 5000) for n in (15, 8, 9, 10, 11, 12, 13, 14, 40)]
+    docs = []
+    for changed in itertools.combinations(range(15), 3):
+        docs.append([*_words(rng, len(docs) % 4), *("other" if i in changed else x for i, x in enumerate(items[0])), "end"])
+    for item, start, times in itertools.product(items[1:], range(4), range(4)):
+        copy = list(item)
+        for place in rng.sample(range(len(copy)), times):
+            copy[place] = "other"
+        docs.append([*_words(rng, start), *copy])
+    docs.append([x if i % 5 else "other" for i, x in enumerate(items[8])])
+    docs += [_words(rng, 60, 3) for _ in range(5)]
+    items.append(_words(rng, 20, 3))
+    bench = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(items)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id): tuple(r)[2:] for r in benchmark_leaks(_docs(spark, [" ".join(x) for x in docs]), bench).collect()}
+    assert found == _leaks_one_by_one(docs, items)
+    assert all((i, 0) in found for i in range(455))
+
+
 def test_common_lines(spark):
     line, other = "A line that many documents hold, at least five of them.", "é" * 39
     texts = [f"own {i}\n {line.upper() if i % 2 else line}\t\n{other}" for i in range(6)] + [None, "", f"{line}\n{line}"]
