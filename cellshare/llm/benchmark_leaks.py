@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 from cellshare.llm.columns import broadcast_if_small
 from cellshare.sources.sinks import write_and_read
 
-SHORTEST = 8
-
 
 def _words(text: Column) -> Column:
     """The text's runs of letters and digits, in lower case."""
@@ -65,15 +63,15 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, length: int = 15, sim
     in a row (or all words of a shorter item) of which a share of `similarity` is
     equal, case and punctuation aside: `equal_words` of `compared_words`, from word
     `doc_word` of the document on. All leaks are found, wherever the changed words
-    are. Items of fewer than 8 words say too little and are left out, as are null
-    ids and texts. Repeated ids count as one document."""
+    are. Null ids and texts and items without words are left out. Repeated ids count
+    as one document."""
     compared = F.least(F.lit(length), F.size("words"))
     equal = F.greatest(F.ceil(compared * similarity), F.lit(1))
     changed = F.col("compared_words") - F.col("least_equal")
     items = (
         benchmark.where("item_id is not null and text is not null")
         .select("item_id", _words(F.col("text")).alias("words"), _tokens(F.col("text")).alias("item"))
-        .where(F.size("words") >= SHORTEST)
+        .where(F.size("words") > 0)
         .withColumns({"compared_words": compared, "least_equal": equal.cast("int")})
         .withColumn("seed_words", F.ceil(F.col("least_equal") / (changed + 1)).cast("int"))
         # A changed word spoils as many seeds as a seed has words.

@@ -138,16 +138,16 @@ def _leaks_one_by_one(docs, items, length=15):
 
 def test_leaks_are_those_found_one_by_one(spark):
     rng = random.Random(8)
-    items = [_words(rng, n, 5000) for n in (15, 8, 9, 10, 11, 12, 13, 14, 40)]
+    items = [_words(rng, n, 5000) for n in (15, *range(1, 15), 40)]
     docs = []
     for changed in itertools.combinations(range(15), 3):
         docs.append([*_words(rng, len(docs) % 4), *("other" if i in changed else x for i, x in enumerate(items[0])), "end"])
     for item, start, times in itertools.product(items[1:], range(4), range(4)):
         copy = list(item)
-        for place in rng.sample(range(len(copy)), times):
+        for place in rng.sample(range(len(copy)), min(times, len(copy))):
             copy[place] = "other"
         docs.append([*_words(rng, start), *copy])
-    docs.append([x if i % 5 else "other" for i, x in enumerate(items[8])])
+    docs.append([x if i % 5 else "other" for i, x in enumerate(items[15])])
     docs += [_words(rng, 60, 3) for _ in range(5)]
     items.append(_words(rng, 20, 3))
     bench = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(items)], "item_id long, text string")
