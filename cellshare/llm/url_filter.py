@@ -78,10 +78,21 @@ def address(url: Column) -> Column:
     return F.when(host != "", F.concat(host, path, F.regexp_replace(query, r"^\?&?$", "")))
 
 
+def _without_dots(path: Column) -> Column:
+    """A path that starts with a slash, its steps `.` and `..` taken."""
+
+    def step(taken: Column, x: Column) -> Column:
+        up = F.slice(taken, F.lit(1), F.greatest(F.size(taken) - 1, F.lit(1)))
+        return F.when(x == ".", taken).when(x == "..", up).otherwise(F.concat(taken, F.array(x)))
+
+    return F.array_join(F.aggregate(F.split(path, "/"), F.array().cast("array<string>"), step), "/")
+
+
 def page_links(pages: DataFrame) -> DataFrame:
     """Redirect and canonical links that pages declare: `url` and `target`.
 
-    Relative targets are resolved against the page's host."""
+    Relative targets are resolved against the page's host, or its folder if they
+    don't start with a slash."""
     html = F.col("html")
     found = F.array(
         F.when(html.contains("anonical") | html.contains("ANONICAL"), F.regexp_extract(html, _CANONICAL, 1)),
@@ -89,10 +100,16 @@ def page_links(pages: DataFrame) -> DataFrame:
     )
     links = pages.select("url", F.explode(F.filter(found, lambda x: x != "")).alias("target"))
     site = F.regexp_extract("url", r"(?s)^(.*?://[^/?#]*)", 1)
+    own_path = url_part(F.col("url"), 2)
+    folder = F.when(own_path == "", "/").otherwise(F.regexp_extract(own_path, r"(?s)^(.*/)", 1))
+    path, rest = (F.regexp_extract("target", r"(?s)^([^?#]*)(.*)$", i) for i in (1, 2))
     target = (
         F.when(F.col("target").startswith("//"), F.concat(F.lit("http:"), "target"))
-        .when(F.col("target").startswith("/"), F.concat(site, "target"))
-        .otherwise(F.col("target"))
+        .when(F.col("target").rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), F.col("target"))
+        .when(F.col("target").startswith("#"), F.col("url"))
+        .when(F.col("target").startswith("?"), F.concat(site, own_path, "target"))
+        .when(F.col("target").startswith("/"), F.concat(site, _without_dots(path), rest))
+        .otherwise(F.concat(site, _without_dots(F.concat(folder, path)), rest))
     )
     return links.select("url", target.alias("target"))
 

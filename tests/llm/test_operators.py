@@ -78,14 +78,25 @@ def test_blocks_reach_aliases_unless_allowed(spark):
         (6, None, ""),
         (7, "no host", link % ""),
         (8, "http://e.org/", link % "http://gone.net/es/"),
+        (9, "http://f.net/es/1", link % "../a/./page2.html?k=1"),
+        (10, "http://f.net/a/page2?k=1", ""),
+        (11, "http://f.net/a/page3", link % "page2?k=1"),
+        (12, "http://f.net/page2?k=1", ""),
     ]
     table = spark.createDataFrame(pages, "page_id long, url string, html string")
     found = {r.page_id: (r.host, r.rule, r.verdict) for r in judge_urls(table, page_links(table), rules).collect()}
     assert found == {
         1: ("a.net", "net/es/", "block"), 2: ("www.b.org", None, "block"), 3: ("c.org", None, "block"),
         4: ("d.com", "com/", "allow"), 5: ("m.example.com", "example.com/en/", "block"), 6: ("", None, "allow"),
-        7: ("", None, "allow"), 8: ("e.org", None, "block"),
+        7: ("", None, "allow"), 8: ("e.org", None, "block"), 9: ("f.net", "net/es/", "block"),
+        10: ("f.net", None, "block"), 11: ("f.net", None, "block"), 12: ("f.net", None, "allow"),
     }
+    targets = ["b", "/b", "//g.org/b", "?q", "#f", "../../b", "https://g.org"]
+    table = spark.createDataFrame([(f"http://f.org{path}", link % x) for path in ("", "/a/c?k") for x in targets], "url string, html string")
+    assert [r.target for r in page_links(table).collect()] == [
+        "http://f.org/b", "http://f.org/b", "http://g.org/b", "http://f.org?q", "http://f.org", "http://f.org/b", "https://g.org",
+        "http://f.org/a/b", "http://f.org/b", "http://g.org/b", "http://f.org/a/c?q", "http://f.org/a/c?k", "http://f.org/b", "https://g.org",
+    ]
 
 
 def test_nearest_vectors_recall(spark):
