@@ -65,6 +65,14 @@ def shingle_sets(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return values[new], np.searchsorted(owner[new], np.arange(len(texts) + 1))
 
 
+def _marks(values: np.ndarray, bounds: np.ndarray, k: int) -> np.ndarray:
+    """Hash number k of each text's set; 0 for an empty one."""
+    out, some = np.zeros(len(bounds) - 1, np.uint64), np.flatnonzero(np.diff(bounds))
+    if len(some):
+        out[some] = np.add.reduceat(mix(values + np.uint64(k + 1)), bounds[some])
+    return out.view(np.int64)
+
+
 def _sketches(docs: DataFrame) -> DataFrame:
     """`doc_id`, `n_shingles`, two hashes of the set and the signature as pairs."""
 
@@ -75,17 +83,14 @@ def _sketches(docs: DataFrame) -> DataFrame:
                 count = np.diff(bounds)
                 some = np.flatnonzero(count)
                 pairs = np.zeros((len(texts), COORDINATES), np.int64)
-                marks = np.zeros((len(texts), 2), np.uint64)
                 if len(some):
                     for k, (code, factor) in enumerate(_CODES):
                         least = np.minimum.reduceat((values ^ code) * factor, bounds[some]) >> np.uint64(32)
                         pairs[some, k] = least.astype(np.int64) | k << 32
-                    for k in (0, 1):
-                        marks[some, k] = np.add.reduceat(mix(values + np.uint64(k + 1)), bounds[some])
                 lists = pa.ListArray.from_arrays(np.arange(len(texts) + 1, dtype=np.int32) * COORDINATES, pa.array(pairs.ravel()))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(start, end - start), pa.array(count.astype(np.int64)),
-                     *(pa.array(marks[:, k].view(np.int64)) for k in (0, 1)), lists],
+                     *(pa.array(_marks(values, bounds, k)) for k in (0, 1)), lists],
                     ["doc_id", "n_shingles", "mark", "mark_2", "pairs"],
                 )
 
@@ -111,11 +116,11 @@ def _postings(entries: DataFrame, matches: int) -> DataFrame:
 def _hub_pairs(postings: DataFrame) -> DataFrame:
     """`entry` and `hub` for the entries under a pair; `more` if there are others."""
     hubs = postings.groupBy(F.col("pair").alias("_pair")).agg(
-        F.max(F.struct("weight", (-F.col("entry")).alias("entry"))).alias("hub"), F.count("*").alias("times")
+        F.max(F.struct("weight", F.bitwise_not("entry").alias("entry"))).alias("hub"), F.count("*").alias("times")
     )
     return (
         postings.join(hubs.where("times > 1"), F.col("pair") == F.col("_pair"))
-        .select("entry", (-F.col("hub.entry")).alias("hub"), (F.col("times") > 2).alias("more"))
+        .select("entry", F.bitwise_not("hub.entry").alias("hub"), (F.col("times") > 2).alias("more"))
         .where("entry != hub")
         .groupBy("entry", "hub")
         .agg(F.max("more").alias("more"))
@@ -133,8 +138,8 @@ def _least_common(added: int, missing: int, percent: int) -> int:
 
 
 def _with_sets(pairs: DataFrame, sets: DataFrame, one: str, other: str) -> DataFrame:
-    a = sets.select(F.col("doc_id").alias("_a"), F.col("shingles").alias("set_1"))
-    b = sets.select(F.col("doc_id").alias("_b"), F.col("shingles").alias("set_2"))
+    a = sets.select(F.col("entry").alias("_a"), F.col("shingles").alias("set_1"))
+    b = sets.select(F.col("entry").alias("_b"), F.col("shingles").alias("set_2"))
     return pairs.join(a, F.col(one) == F.col("_a")).join(b, F.col(other) == F.col("_b")).drop("_a", "_b")
 
 
@@ -225,11 +230,14 @@ def near_copies(docs: DataFrame, percent: int = 80) -> DataFrame:
 
     Documents are linked if 100 * common shingles >= percent * all shingles of the
     two. A null, empty or blank text has no shingles and no links. Rows with a null
-    `doc_id` have no links and a null `component_id`."""
+    `doc_id` have no links and a null `component_id`. Rows that share an id but not
+    the text are documents of their own."""
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     sketches = write_and_read(_sketches(docs), "sketches")
     known = sketches.where("doc_id is not null and n_shingles > 0")
-    entries = known.groupBy("mark", "mark_2").agg(F.min("doc_id").alias("entry"), F.any_value("pairs").alias("pairs"))
+    # An id may have several texts, so an entry goes by a hash of its set.
+    entries = known.groupBy("mark", "mark_2").agg(F.min("doc_id").alias("first_id"), F.any_value("pairs").alias("pairs"))
+    entries = entries.withColumn("entry", F.col("mark"))
     pairs = write_and_read(_hub_pairs(_postings(entries, least_matches(percent))), "hub-pairs")
 
     def packed(batches):
@@ -237,11 +245,13 @@ def near_copies(docs: DataFrame, percent: int = 80) -> DataFrame:
             for start, end, texts in pieces(batch.column(1)):
                 values, bounds = shingle_sets(texts)
                 sets = pa.array([values[a:b].tobytes() for a, b in zip(bounds, bounds[1:], strict=False)], pa.binary())
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(start, end - start), sets], ["doc_id", "shingles"])
+                yield pa.RecordBatch.from_arrays([pa.array(_marks(values, bounds, 0)), sets], ["entry", "shingles"])
 
-    met = write_and_read(pairs.select(F.col("entry").alias("_id")).union(pairs.select("hub")).distinct(), "compared")
+    met = pairs.select(F.col("entry").alias("_entry")).union(pairs.select("hub")).distinct()
+    met = entries.join(met, F.col("entry") == F.col("_entry")).select(F.col("first_id").alias("_id")).distinct()
+    met = write_and_read(met, "compared")
     compared = docs.join(broadcast_if_small(met), F.col("doc_id") == F.col("_id"), "left_semi")
-    sets = compared.mapInArrow(packed, "doc_id long, shingles binary").dropDuplicates(["doc_id"])
+    sets = compared.mapInArrow(packed, "entry long, shingles binary").dropDuplicates(["entry"])
     sets = write_and_read(sets, "shingle-sets")
 
     hubs = write_and_read(_compare_with_hubs(_with_sets(pairs, sets, "entry", "hub"), percent), "hub-links")
@@ -249,7 +259,9 @@ def near_copies(docs: DataFrame, percent: int = 80) -> DataFrame:
     links = hubs.where("link").select(F.col("entry").alias("a"), F.col("hub").alias("b"))
     classes = connected_components(links.union(_confirmed(_with_sets(others, sets, "a", "b"), percent)))
 
-    named = entries.select("mark", "mark_2", "entry").join(classes, F.col("entry") == F.col("node"), "left")
-    named = named.select(F.col("mark").alias("_1"), F.col("mark_2").alias("_2"), F.coalesce("component", "entry").alias("component"))
+    named = entries.select("mark", "mark_2", "entry", "first_id").join(classes, F.col("entry") == F.col("node"), "left")
+    least = named.where("component is not null").groupBy(F.col("component").alias("_component")).agg(F.min("first_id").alias("least_id"))
+    named = named.join(least, F.col("component") == F.col("_component"), "left")
+    named = named.select(F.col("mark").alias("_1"), F.col("mark_2").alias("_2"), F.coalesce("least_id", "first_id").alias("component"))
     own = (F.col("mark") == F.col("_1")) & (F.col("mark_2") == F.col("_2")) & F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
     return sketches.join(named, own, "left").select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))

@@ -201,6 +201,15 @@ def test_near_copies(spark, texts, percent):
     assert near_copies(_docs(spark, texts).limit(0), percent).count() == 0
 
 
+def test_near_copies_of_all_texts_of_an_id(spark):
+    rng = random.Random(4)
+    one, other = _words(rng, 100), _words(rng, 100)
+    rows = [(7, one), (7, other), (8, [*one, "end"]), (9, [*other, "end", "end"])]
+    docs = spark.createDataFrame([(i, " ".join(x)) for i, x in rows], "doc_id long, text string")
+    found = sorted((r.doc_id, r.n_shingles, r.component_id) for r in near_copies(docs).collect())
+    assert found == [(7, 96, 7), (7, 96, 7), (8, 97, 7), (9, 98, 7)]
+
+
 def test_repeated_passages(spark, texts):
     words = [(x or "").split() for x in texts]
     windows = [[tuple(w[i : i + 35]) for i in range(len(w) - 34)] for w in words]
