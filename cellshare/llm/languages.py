@@ -113,12 +113,16 @@ def from_counts(languages: list[str], counts: list[dict[int, np.ndarray]]) -> Pa
 
 
 def fit(docs: DataFrame, max_docs: int = 4000) -> PartialMatching:
-    """Learn from `text` and `lang` of about `max_docs` documents, chosen evenly by
-    a hash; rows with a null in either take no part. Contexts are counted in
-    tasks and summed by Spark; the driver gets one row per language and n-gram."""
+    """Learn from `text` and `lang` of about `max_docs` documents, as many of each
+    language (at least 20, or all it has), chosen by a hash; rows with a null in
+    either take no part. Contexts are counted in tasks and summed by Spark; the
+    driver gets one row per language and n-gram."""
     known = docs.where(F.col("text").isNotNull() & F.col("lang").isNotNull()).select("text", "lang", "doc_id")
-    share = min(1.0, max_docs / max(known.count(), 1))
-    known = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20)) + 1)
+    sizes = {lang: n for lang, n in known.groupBy("lang").count().collect()}
+    each = max(max_docs / max(len(sizes), 1), 20)
+    limits = [F.lit(int(min(1.0, each / n) * (1 << 20)) + 1) for n in sizes.values()]
+    limit = F.map_from_arrays(F.array(*map(F.lit, sizes)).cast("array<string>"), F.array(*limits).cast("array<int>"))
+    known = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < limit[F.col("lang")])
 
     def grams(batches):
         for batch in batches:

@@ -264,6 +264,12 @@ def test_models_on_held_out_documents(spark, sf001):
     assert model.predict(None) == model.predict(b"12 !") == ("und", 0.0)
 
 
+def test_rare_languages_are_learned(spark):
+    docs = spark.range(20_000).selectExpr("id doc_id", "if(id = 77, 'zu xhosa', 'the text') text", "if(id = 77, 'zu', 'en') lang")
+    model = languages.fit(docs, max_docs=100)
+    assert model.languages == ["en", "zu"] and model.predict(b"xhosa zu")[0] == "zu"
+
+
 def test_models_without_rows(spark):
     docs = _docs(spark, ["some text", None, ""])
     none = spark.createDataFrame([], "doc_id long, label int")
