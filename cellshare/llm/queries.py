@@ -14,10 +14,13 @@ from cellshare.llm.benchmark_leaks import benchmark_leaks
 from cellshare.llm.line_dedup import drop_common_lines
 from cellshare.llm.mixture import cycled_weights, mix_sources
 from cellshare.llm.near_copies import near_copies
+from cellshare.llm.near_vectors import near_vectors
 from cellshare.llm.nearest_vectors import nearest
+from cellshare.llm.ranked_search import rank_documents
 from cellshare.llm.repeated_passages import remove_repeats
 from cellshare.llm.text_arrays import held_out
 from cellshare.llm.url_filter import Rule, judge_urls, page_links
+from cellshare.llm.whitening import whiten
 from cellshare.sources.sinks import write_and_read
 from cellshare.sources.tables import table_path
 
@@ -99,3 +102,19 @@ def source_mixture(spark: SparkSession, base_dir: str) -> DataFrame:
     """Words that a mix of all sources, weighted 1, 2, 3 in turn, takes of each document."""
     docs = _read(spark, base_dir, "documents")
     return mix_sources(docs, cycled_weights(docs, (1, 2, 3))).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def whitened_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The four strongest whitened components of each vector."""
+    return whiten(_read(spark, base_dir, "embeddings"), components=4)
+
+
+def documents_for_items(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return rank_documents(_read(spark, base_dir, "documents"), _read(spark, base_dir, "benchmark"), k=10)
+
+
+def near_vector_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each vector's links and group of near vectors; the one with the smallest id is kept."""
+    groups = near_vectors(_read(spark, base_dir, "embeddings"), cosine=0.98)
+    return groups.withColumn("kept", F.col("vec_id") == F.col("component_id"))
