@@ -1,14 +1,19 @@
 """Find benchmark items that training documents repeat, also with words changed.
 
-k changed words leave a copy in k + 1 runs of equal words at most, so one of the runs
-has at least the equal words' share of it. Documents and items meet on seeds of that
-many words, hashed at every word: 3 for 12 equal words in 15. So every copy with enough
-equal words is met. It also has a least number of seeds in common, which drops most
-chance hits. For the rest, the item is laid over the document and equal words are counted.
+Documents and items meet on spaced seeds: hashes of a few words near each other, chosen
+by a mask that ignores the words between them. A changed word spoils fewer overlapping
+seeds of a spaced mask than of a plain run of as many words. So a mask can be found
+that every copy with enough equal words leaves whole in some place, wherever the changed
+ones are. For 12 equal words in 15 it takes words 1, 2, 3 and 5 of any five in a row,
+where a plain run could have three words only. For each hit, the item is laid over the
+document and equal words are counted.
 """
 
 from __future__ import annotations
 
+from itertools import combinations
+
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,18 +30,34 @@ def _tokens(text: Column) -> Column:
     return F.transform(_words(text), lambda x: F.xxhash64(x))
 
 
-def _with_seeds(rows: DataFrame, sizes: list[int]) -> DataFrame:
-    """Replace `words` by one row per seed of each size: `seed`, `seed_words` (its size)
-    and the `place` of its first word."""
+def spaced_mask(length: int, changed: int, span: int = 8) -> tuple[tuple[int, ...], int]:
+    """The mask with most words, no longer than `span`, that every choice of `changed`
+    words among `length` leaves whole somewhere, and in how many places at least."""
+    spoiled = np.array([sum(1 << i for i in x) for x in combinations(range(length), changed)], np.int64)
+    for words in range(min(length, span), 1, -1):
+        found = []
+        for rest in combinations(range(1, min(length, span)), words - 1):
+            mask = (0, *rest)
+            places = [spoiled & sum(1 << i + at for i in mask) == 0 for at in range(length - mask[-1])]
+            found.append((int(np.sum(places, axis=0).min()), mask))
+        least, mask = max(found, key=lambda x: (x[0], -x[1][-1]))
+        if least:
+            return mask, least
+    return (0,), length - changed
+
+
+def _with_seeds(rows: DataFrame, masks: list[tuple[int, ...]]) -> DataFrame:
+    """Replace `words` by one row per mask and word: `mask` (its number), the `seed`
+    under it and the `place` of its first word."""
 
-    def seed(size: int) -> Column:
-        run = [F.get("words", F.col("place") + i) for i in range(size)]
-        return F.struct(F.lit(size).alias("seed_words"), F.when(run[-1].isNotNull(), F.xxhash64(*run)).alias("seed"))
+    def seed(number: int, mask: tuple[int, ...]) -> Column:
+        words = [F.get("words", F.col("place") + i) for i in mask]
+        return F.struct(F.lit(number).alias("mask"), F.when(words[-1].isNotNull(), F.xxhash64(*words)).alias("seed"))
 
     kept = [x for x in rows.columns if x != "words"]
     return (
         rows.select("*", F.posexplode("words").alias("place", "_word"))
-        .select(*kept, "place", F.inline(F.array(*map(seed, sizes))))
+        .select(*kept, "place", F.inline(F.array(*[seed(i, x) for i, x in enumerate(masks)])))
         .where("seed is not null")
     )
 
@@ -67,25 +88,26 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, length: int = 15, sim
     as one document."""
     compared = F.least(F.lit(length), F.size("words"))
     equal = F.greatest(F.ceil(compared * similarity), F.lit(1))
-    changed = F.col("compared_words") - F.col("least_equal")
     items = (
         benchmark.where("item_id is not null and text is not null")
         .select("item_id", _words(F.col("text")).alias("words"), _tokens(F.col("text")).alias("item"))
         .where(F.size("words") > 0)
         .withColumns({"compared_words": compared, "least_equal": equal.cast("int")})
-        .withColumn("seed_words", F.ceil(F.col("least_equal") / (changed + 1)).cast("int"))
-        # A changed word spoils as many seeds as a seed has words.
-        .withColumn("least_seeds", F.col("compared_words") + 1 - F.col("seed_words") * (changed + 1))
     )
     items = write_and_read(items, "benchmark-items")
-    sizes = sorted(x.seed_words for x in items.select("seed_words").distinct().collect()) or [1]
-    own = items.select("item_id", "words", "least_seeds", F.col("seed_words").alias("_size"))
-    index = _with_seeds(own, sizes).where("seed_words = _size").withColumnRenamed("place", "item_place").drop("_size")
+    # One row per number of words compared, at most `length`.
+    kinds = sorted(tuple(x) for x in items.select("compared_words", "least_equal").distinct().collect())
+    found = [spaced_mask(n, n - least) for n, least in kinds]
+    masks = sorted({mask for mask, _ in found}) or [(0,)]
+    rules = [(n, masks.index(mask), seeds) for (n, _), (mask, seeds) in zip(kinds, found, strict=True)]
+    rules = items.sparkSession.createDataFrame(rules, "compared_words int, _mask int, least_seeds int")
+    own = items.join(F.broadcast(rules), "compared_words").select("item_id", "words", "least_seeds", "_mask")
+    index = _with_seeds(own, masks).where("mask = _mask").withColumnRenamed("place", "item_place").drop("_mask")
     index = write_and_read(index, "benchmark-seeds")
     known = docs.where("doc_id is not null and text is not null").select("doc_id", _words(F.col("text")).alias("words"))
     hits = (
-        _with_seeds(known, sizes)
-        .join(broadcast_if_small(index), ["seed", "seed_words"])
+        _with_seeds(known, masks)
+        .join(broadcast_if_small(index), ["seed", "mask"])
         .groupBy("doc_id", "item_id", (F.col("place") - F.col("item_place")).alias("shift"))
         .agg(F.count("*").alias("seeds"), F.min("least_seeds").alias("least_seeds"))
         .where("seeds >= least_seeds")

@@ -153,7 +153,7 @@ def fit(docs: DataFrame, max_docs: int = 4000) -> PartialMatching:
 
 def with_language(docs: DataFrame, model: PartialMatching, text: str = "text", name: str = "language") -> DataFrame:
     """Add a struct of `lang` and `score` (0 to 1) to each row; `und` with score 0
-    for a null text or one without letters."""
+    for a null text or one without a letter of any script."""
 
     @F.arrow_udf("lang string, score double")
     def languages(texts: pa.Array) -> pa.Array:
@@ -162,4 +162,6 @@ def with_language(docs: DataFrame, model: PartialMatching, text: str = "text", n
             [pa.array([x[0] for x in found], pa.string()), pa.array([x[1] for x in found], pa.float64())], ["lang", "score"]
         )
 
-    return docs.withColumn(name, languages(F.col(text)))
+    # Bytes don't tell letters from dashes, signs and emoji beyond ASCII.
+    lettered = F.when(F.col(text).rlike(r"\p{L}"), F.col(text))
+    return docs.withColumn(name, languages(lettered))

@@ -47,7 +47,7 @@ def _distinct(text: bytes, min_chars: int) -> bytes:
 
 @dataclass(frozen=True)
 class PerfectHash:
-    """Numbers n known 64-bit keys from 0 to n - 1.
+    """Numbers n known keys, rows of two 64-bit halves, from 0 to n - 1.
 
     Each level is a bit array in which a key has one place; keys alone in their
     place stop there, the rest go on. A key's number is the count of bits before
@@ -58,7 +58,9 @@ class PerfectHash:
 
     @staticmethod
     def _place(keys: np.ndarray, level: int, size: int) -> np.ndarray:
-        return (mix(keys + np.uint64(level * 0x9E3779B97F4A7C15 & (1 << 64) - 1)) % np.uint64(size)).astype(np.int64)
+        # Both halves count anew in each level, so keys that share one half part soon.
+        salted = mix(keys[:, 0] + np.uint64(level * 0x9E3779B97F4A7C15 & (1 << 64) - 1))
+        return (mix(salted + keys[:, 1]) % np.uint64(size)).astype(np.int64)
 
     @classmethod
     def build(cls, keys: np.ndarray) -> PerfectHash:
@@ -88,7 +90,7 @@ class PerfectHash:
 def _shard_arrays(table: pa.Table) -> pa.Table:
     """One row of arrays for a shard of lines."""
     column = lambda name: table.column(name).to_numpy()
-    keys = column("first").astype(np.int64).view(np.uint64)
+    keys = np.stack([column(x).astype(np.int64) for x in ("first", "second")], 1).view(np.uint64)
     numbering = PerfectHash.build(keys)
     order = np.argsort(numbering.numbers(keys))
     data = {
@@ -115,7 +117,7 @@ class LineIndex:
 
     def look_up(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Documents and largest id for rows of two hash halves; 0 where unknown."""
-        at = self.numbering.numbers(hashes[:, 0].view(np.uint64))
+        at = self.numbering.numbers(hashes.view(np.uint64))
         known = (at >= 0) & (self.fingerprints[at] == hashes[:, 1])
         return np.where(known, self.documents[at], 0), np.where(known, self.last_id[at], 0)
 

@@ -1,10 +1,10 @@
 """Filter pages by url rules, carrying blocks over to other addresses of a page.
 
-A block list names some of a page's addresses; redirects, canonical links and
-the usual spellings of a url (`www.`, a trailing slash, tracking parameters)
-lead to the same page under others. Addresses that redirect or canonical links
-connect form one class, found as connected components. A block of any member
-holds for the whole class, except where a rule allows a url itself.
+A block list names some of a page's addresses; redirects and canonical links lead to
+the same page under others. Addresses that such links connect form one class, found
+as connected components. A block of any member holds for the whole class, except
+where a rule allows a url itself. Addresses that merely look alike, such as those with
+and without `www.` or a trailing slash, are different pages unless a link says otherwise.
 """
 
 from __future__ import annotations
@@ -21,8 +21,6 @@ ALLOW, BLOCK = "allow", "block"
 
 _CANONICAL = r"(?is)<link\b(?=[^>]*\brel\s*=\s*[\"']?canonical\b)[^>]*\bhref\s*=\s*[\"']?([^\"'\s>]+)"
 _REFRESH = r"(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*[\"']?refresh\b)[^>]*\burl\s*=\s*[\"']?([^\"'\s>]+)"
-_TRACKING = r"(?:(?<=\?)|&)(?:utm_\w+|ref|fbclid|gclid)=[^&]*"
-
 
 @dataclass(frozen=True)
 class Rule:
@@ -69,13 +67,12 @@ def with_rule(urls: DataFrame, rules: list[Rule]) -> DataFrame:
 
 
 def address(url: Column) -> Column:
-    """One spelling for urls that servers redirect to each other by convention:
-    no scheme, fragment, tracking parameters, leading `www.` or `m.`, trailing
-    slash or `.html`. Null for a url without host."""
-    host = F.regexp_replace(lower_ascii(url_part(url, 1)), r"^(?:www|m)\.", "")
-    path = F.regexp_replace(url_part(url, 2), r"(?:/index)?(?:\.html?)?/*$", "")
-    query = F.regexp_replace(F.regexp_extract(url, r"(?s)^[^?#]*(\?[^#]*)", 1), _TRACKING, "")
-    return F.when(host != "", F.concat(host, path, F.regexp_replace(query, r"^\?&?$", "")))
+    """The url as servers see it: without fragment, scheme and host in lower case, `/`
+    for an empty path. Null for a url without host."""
+    scheme = lower_ascii(F.regexp_extract(url, r"(?s)^(.*?://)", 1))
+    host, path = lower_ascii(url_part(url, 1)), url_part(url, 2)
+    query = F.regexp_extract(url, r"(?s)^[^?#]*(\?[^#]*)", 1)
+    return F.when(host != "", F.concat(scheme, host, F.when(path == "", "/").otherwise(path), query))
 
 
 def _without_dots(path: Column) -> Column:

@@ -15,7 +15,7 @@ import numpy as np
 import pytest
 
 from cellshare.llm import languages, quality, toxicity
-from cellshare.llm.benchmark_leaks import benchmark_leaks
+from cellshare.llm.benchmark_leaks import benchmark_leaks, spaced_mask
 from cellshare.llm.components import connected_components
 from cellshare.llm.line_dedup import PerfectHash, drop_common_lines
 from cellshare.llm.mixture import cycled_weights, highest_quotients, mix_sources
@@ -71,7 +71,7 @@ def test_blocks_reach_aliases_unless_allowed(spark):
     link = '<link rel="canonical" href="%s">'
     pages = [
         (1, "https://a.net/es/1", link % "https://b.org/x"),
-        (2, "http://WWW.b.org/x/?utm_source=f#t", None),
+        (2, "HTTPS://B.org/x#t", None),
         (3, "http://c.org/", "<meta http-equiv='refresh' content='0; url=https://b.org/x'>"),
         (4, "http://d.com/k", link % "http://c.org/"),
         (5, "http://m.example.com/en/2", ""),
@@ -79,17 +79,20 @@ def test_blocks_reach_aliases_unless_allowed(spark):
         (7, "no host", link % ""),
         (8, "http://e.org/", link % "http://gone.net/es/"),
         (9, "http://f.net/es/1", link % "../a/./page2.html?k=1"),
-        (10, "http://f.net/a/page2?k=1", ""),
-        (11, "http://f.net/a/page3", link % "page2?k=1"),
-        (12, "http://f.net/page2?k=1", ""),
+        (10, "http://f.net/a/page2.html?k=1", ""),
+        (11, "http://f.net/a/page3", link % "page2.html?k=1"),
+        (12, "http://f.net/page2.html?k=1", ""),
+        (13, "http://f.net/es", ""),
+        (14, "https://www.b.org/x/", ""),
     ]
     table = spark.createDataFrame(pages, "page_id long, url string, html string")
     found = {r.page_id: (r.host, r.rule, r.verdict) for r in judge_urls(table, page_links(table), rules).collect()}
     assert found == {
-        1: ("a.net", "net/es/", "block"), 2: ("www.b.org", None, "block"), 3: ("c.org", None, "block"),
+        1: ("a.net", "net/es/", "block"), 2: ("b.org", None, "block"), 3: ("c.org", None, "block"),
         4: ("d.com", "com/", "allow"), 5: ("m.example.com", "example.com/en/", "block"), 6: ("", None, "allow"),
         7: ("", None, "allow"), 8: ("e.org", None, "block"), 9: ("f.net", "net/es/", "block"),
         10: ("f.net", None, "block"), 11: ("f.net", None, "block"), 12: ("f.net", None, "allow"),
+        13: ("f.net", None, "allow"), 14: ("www.b.org", None, "allow"),
     }
     targets = ["b", "/b", "//g.org/b", "?q", "#f", "../../b", "https://g.org"]
     table = spark.createDataFrame([(f"http://f.org{path}", link % x) for path in ("", "/a/c?k") for x in targets], "url string, html string")
@@ -133,6 +136,14 @@ def test_leaks_with_changed_words(spark):
     assert benchmark_leaks(_docs(spark, docs), bench.limit(0)).count() == 0
 
 
+def test_every_choice_of_changed_words_leaves_a_seed_whole():
+    for length, changed in [(15, 3), (12, 2), (8, 1), (5, 1), (4, 0), (1, 0)]:
+        mask, least = spaced_mask(length, changed)
+        places = [{at + i for i in mask} for at in range(length - mask[-1])]
+        assert least == min(sum(not x & set(gone) for x in places) for gone in itertools.combinations(range(length), changed)) > 0
+    assert spaced_mask(15, 3)[0] == (0, 1, 2, 4)
+
+
 def _leaks_one_by_one(docs, items, length=15):
     """All leaks by laying each item over each document at every word."""
     found = {}
@@ -179,7 +190,8 @@ def test_common_lines(spark):
 
 
 def test_perfect_hash_numbers_keys_without_gaps():
-    keys = np.random.default_rng(2).integers(0, 1 << 63, 5000).astype(np.uint64)
+    keys = np.random.default_rng(2).integers(0, 1 << 63, (5000, 2)).astype(np.uint64)
+    keys[:40, 0], keys[40:80, 1] = keys[0, 0], keys[40, 1]
     assert sorted(PerfectHash.build(keys).numbers(keys).tolist()) == list(range(5000))
     assert PerfectHash.build(keys[:0]).numbers(keys[:3]).tolist() == [-1, -1, -1]
 
@@ -261,7 +273,8 @@ def test_models_on_held_out_documents(spark, sf001):
     model = languages.fit(docs.where(~out))
     rows = languages.with_language(docs.where(out), model).select("lang", "language.*").toDF("own", "lang", "score").collect()
     assert sum(r.own == r.lang for r in rows) >= 0.95 * len(rows)
-    assert model.predict(None) == model.predict(b"12 !") == ("und", 0.0)
+    odd = docs.sparkSession.createDataFrame([(x,) for x in (None, "", "12 !", "— … “”", "€ 100", "\U0001f600")], "text string")
+    assert {tuple(r.language) for r in languages.with_language(odd, model).collect()} == {("und", 0.0)}
 
 
 def test_rare_languages_are_learned(spark):
