@@ -17,6 +17,8 @@ from cellshare.llm.near_copies import near_copies
 from cellshare.sources.sinks import write_and_read
 from cellshare.sources.tables import table_path
 
+LEAK_WORDS = 8
+
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents scored below 0.7 by a model of the table `labels`."""
@@ -38,8 +40,10 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFr
 
 
 def reject_leaks(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Documents that repeat no item of the table `benchmark`."""
+    """Documents that repeat no item of the table `benchmark`. Items of fewer than
+    LEAK_WORDS words are common phrases, so meeting one is no reason to reject."""
     leaks = benchmark_leaks(docs, spark.read.parquet(table_path(base_dir, "benchmark")))
+    leaks = leaks.where(F.col("compared_words") >= LEAK_WORDS)
     return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
 
 
