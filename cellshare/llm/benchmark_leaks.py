@@ -4,9 +4,9 @@ Documents and items meet on spaced seeds: hashes of a few words near each other,
 by a mask that ignores the words between them. A changed word spoils fewer overlapping
 seeds of a spaced mask than of a plain run of as many words. So a mask can be found
 that every copy with enough equal words leaves whole in some place, wherever the changed
-ones are. For 12 equal words in 15 it takes words 1, 2, 3 and 5 of any five in a row,
-where a plain run could have three words only. For each hit, the item is laid over the
-document and equal words are counted.
+ones are. A copy has several such places, and documents with fewer seeds in common with
+an item are dropped at once. For each other hit, the item is laid over the document and
+equal words are counted.
 """
 
 from __future__ import annotations
@@ -31,19 +31,24 @@ def _tokens(text: Column) -> Column:
 
 
 def spaced_mask(length: int, changed: int, span: int = 8) -> tuple[tuple[int, ...], int]:
-    """The mask with most words, no longer than `span`, that every choice of `changed`
-    words among `length` leaves whole somewhere, and in how many places at least."""
+    """Places of a mask's words, and in how many places of a copy it stays whole at
+    least, whichever `changed` of its `length` words are changed.
+
+    Several seeds in common tell copies from chance better than one with a word more. So
+    it is the mask with most words that leaves three places whole, if one of three
+    words or more does, else the one with most words that leaves any. Masks ignore a
+    word or more between their ends where the length allows it."""
     spoiled = np.array([sum(1 << i for i in x) for x in combinations(range(length), changed)], np.int64)
-    for words in range(min(length, span), 1, -1):
-        found = []
-        for rest in combinations(range(1, min(length, span)), words - 1):
-            mask = (0, *rest)
-            places = [spoiled & sum(1 << i + at for i in mask) == 0 for at in range(length - mask[-1])]
-            found.append((int(np.sum(places, axis=0).min()), mask))
-        least, mask = max(found, key=lambda x: (x[0], -x[1][-1]))
-        if least:
-            return mask, least
-    return (0,), length - changed
+    found = []
+    for ends in range(min(length, span)):
+        for words in range(ends + 1):
+            for between in combinations(range(1, ends), words):
+                mask = tuple(sorted({0, *between, ends}))
+                whole = [spoiled & sum(1 << i + at for i in mask) == 0 for at in range(length - ends)]
+                least = int(np.sum(whole, axis=0).min())
+                found.append((least > 0, len(mask) <= ends, least >= 3 and len(mask) >= 3, len(mask), least, -ends, mask))
+    best = max(found)
+    return best[-1], best[4]
 
 
 def _with_seeds(rows: DataFrame, masks: list[tuple[int, ...]]) -> DataFrame:

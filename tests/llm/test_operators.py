@@ -141,7 +141,7 @@ def test_every_choice_of_changed_words_leaves_a_seed_whole():
         mask, least = spaced_mask(length, changed)
         places = [{at + i for i in mask} for at in range(length - mask[-1])]
         assert least == min(sum(not x & set(gone) for x in places) for gone in itertools.combinations(range(length), changed)) > 0
-    assert spaced_mask(15, 3)[0] == (0, 1, 2, 4)
+        assert len(mask) <= mask[-1] or length < 3
 
 
 def _leaks_one_by_one(docs, items, length=15):
