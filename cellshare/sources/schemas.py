@@ -65,6 +65,23 @@ EVENTS = T.StructType(
     ]
 )
 
+OUTAGES = T.StructType(
+    [
+        T.StructField("outage_id", _S, True),
+        T.StructField("node", _S, True),
+        T.StructField("start_time", _TS, True),
+        T.StructField("end_time", _TS, True),
+    ]
+)
+
+ERASURE_REQUESTS = T.StructType(
+    [
+        T.StructField("request_id", _S, True),
+        T.StructField("user_id", _S, True),
+        T.StructField("requested_at", _TS, True),
+    ]
+)
+
 HISTORY_ELEMENT = T.StructType(
     [T.StructField("cell_id", _S, True), T.StructField("arrival_time", _TS, True)]
 )
@@ -95,4 +112,6 @@ TABLE_SCHEMAS = {
     "sub_flows": SUB_FLOWS,
     "feed_files": FEED_LINES,
     "events": EVENTS,
+    "feed_outages": OUTAGES,
+    "erasure_requests": ERASURE_REQUESTS,
 }
