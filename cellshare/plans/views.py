@@ -1,10 +1,8 @@
-"""Every stage of the report under a stable SQL name, for batch and live data.
+"""Every stage of the report under a stable SQL name.
 
-Batch: positions, flows, position history, as-of match, sub-flows, slices and
-report are registered as temporary views named `cellshare_<stage>`, so analysts
-can query any stage with SQL. Live: the delivery stream and the stateless stages
-that run unchanged on a stream (clock slicing of sub-flows) are registered as
-streaming views `cellshare_live_<stage>`.
+Positions, flows, position history, as-of match, sub-flows, slices and report are
+registered as temporary views named `cellshare_<stage>`, so analysts can query any
+stage with SQL. `streaming.jobs.run_live_stage_views` does the same for live feeds.
 """
 
 from __future__ import annotations
@@ -39,19 +37,6 @@ def register_stage_views(positions: DataFrame, flows: DataFrame, prefix: str = P
     return [prefix + n for n in stages]
 
 
-def register_live_views(
-    deliveries: DataFrame, sub_flows: DataFrame | None = None, prefix: str = PREFIX + "live_"
-) -> list[str]:
-    """Register streaming DataFrames: the delivery stream and, given a streaming
-    sub-flow source, its clock slices (stateless, so they run on the stream)."""
-    deliveries.createOrReplaceTempView(prefix + "deliveries")
-    names = [prefix + "deliveries"]
-    if sub_flows is not None:
-        slices_from_sub_flows(sub_flows).createOrReplaceTempView(prefix + "slices")
-        names.append(prefix + "slices")
-    return names
-
-
 def stage_views(spark: SparkSession, base_dir: str) -> DataFrame:
     """Register the stage views over the feed tables and return the report read
     through SQL from its view."""

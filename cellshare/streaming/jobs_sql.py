@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from cellshare.plans.analytics_sql import CELL_HALF_HOUR_USAGE_SQL
 from cellshare.plans.feeds_sql import FLOW_FEED_INGEST_SQL, POSITION_FEED_INGEST_SQL
-from cellshare.plans.report_sql import LATEST_POSITION_ASOF_SQL, SUB_FLOW_PUMP_SQL, USAGE_REPORT_SQL
+from cellshare.plans.report_sql import LATEST_POSITION_ASOF_SQL, SUB_FLOW_PUMP_SQL, USAGE_REPORT_SQL, _ms, _ts
 from cellshare.plans.timelines_sql import POSITION_HISTORY_SQL
 
 _KEY = r"regexp_extract(source_file, '(\d{8}_\d{4})', 1)"
@@ -96,3 +96,36 @@ FROM (
                             ORDER BY epoch_us(arrival_time) // 1000 DESC, cell_id DESC NULLS LAST) AS n
   FROM cell_reports WHERE user_id IS NOT NULL
 ) p WHERE n = 1"""
+
+
+_HALF_HOUR = 1_800_000
+CELL_USAGE_LEDGER_STREAM_SQL = f"""
+WITH slices AS (
+  SELECT *, {_ms('interval_start_time')} // {_HALF_HOUR} * {_HALF_HOUR} AS p,
+         ({_ms('flow_end_time')} + {_HALF_HOUR - 1}) // {_HALF_HOUR} * {_HALF_HOUR} AS done
+  FROM ({USAGE_REPORT_STREAM_SQL}) r
+)
+SELECT cell_id, {_ts('p')} AS period_start, {_ts(f'greatest(p + 9 * {_HALF_HOUR}, done)')} AS closed_at,
+       done > p + 9 * {_HALF_HOUR} AS correction, CAST(sum(interval_bytes) AS BIGINT) AS total_bytes,
+       count(*) AS slices, count(DISTINCT user_id) AS users
+FROM slices GROUP BY cell_id, p, greatest(p + 9 * {_HALF_HOUR}, done), done > p + 9 * {_HALF_HOUR}"""
+
+
+def _stage(name: str, sql: str, time: str) -> str:
+    return f"""SELECT '{name}' AS stage, count(*) AS row_count, count(DISTINCT user_id) AS users, max({time}) AS last_event_time
+FROM ({sql}) s"""
+
+
+LIVE_STAGE_VIEWS_SQL = " UNION ALL ".join(
+    [
+        _stage("history", _over_not_late(POSITION_HISTORY_SQL), "arrival_time"),
+        _stage("asof_match", LATEST_POSITION_ASOF_STREAM_SQL, "flow_end_time"),
+        _stage("sub_flows", SUB_FLOW_PUMP_STREAM_SQL, "flow_end_time"),
+        _stage("slices", USAGE_REPORT_STREAM_SQL, "flow_end_time"),
+        _stage("report", USAGE_REPORT_STREAM_SQL, "flow_end_time"),
+    ]
+)
+
+DISTINCT_FLOWS_STREAM_SQL = f"""
+SELECT flow_start_time, flow_end_time, flow_id, user_id, bytes, arg_min(source_file, ({_KEY}, source_file)) AS source_file
+FROM data_flows GROUP BY flow_start_time, flow_end_time, flow_id, user_id, bytes"""
