@@ -230,11 +230,13 @@ def usage_report_uncapped(spark, base_dir: str) -> DataFrame:
     return usage_report_frames(pos, fl, depth=None, horizon_ms=None, max_buckets=None, ordered=False)
 
 
-def report_for_day(spark, base_dir: str, day: str) -> DataFrame:
+def report_for_day(spark, base_dir: str, day: str, snapshots: str | None = None) -> DataFrame:
     """Report rows of flows ending on UTC `day` (yyyy-MM-dd), with a `day` column.
 
     Flows are filtered to the day and positions to those before its end, both
-    at the scan; every earlier position still counts."""
+    at the scan; every earlier position still counts. With the path of daily
+    `snapshots` (see `plans.snapshots`), the newest one before the day stands for
+    all earlier positions, and only the day's own are read."""
     import datetime as dt
 
     from cellshare.functions.timefns import utc_literal
@@ -245,6 +247,11 @@ def report_for_day(spark, base_dir: str, day: str) -> DataFrame:
     lo, hi = utc_literal(f"{d0:%Y-%m-%d %H:%M:%S}"), utc_literal(f"{d1:%Y-%m-%d %H:%M:%S}")
     fl = fl.where((F.col("flow_end_time") >= lo) & (F.col("flow_end_time") < hi))
     pos = pos.where(F.col("arrival_time") < hi)
+    if snapshots is not None:
+        from cellshare.plans.snapshots import positions_in, snapshot_before
+
+        earlier = positions_in(snapshot_before(spark, snapshots, d0.date()))
+        pos = pos.where(F.col("arrival_time") >= lo).select(*earlier.columns).unionByName(earlier)
     rep = usage_report_frames(pos, fl, ordered=False)
     return rep.select(F.lit(d0.date()).alias("day"), *REPORT_COLUMNS)
 
@@ -258,14 +265,17 @@ def write_day_partition(report_day: DataFrame, table_path: str, day: str) -> Non
 BACKFILL_DAY = "2024-03-06"
 
 
-def usage_report_by_day(spark, base_dir: str, day: str = BACKFILL_DAY, table: str | None = None) -> DataFrame:
+def usage_report_by_day(
+    spark, base_dir: str, day: str = BACKFILL_DAY, table: str | None = None, snapshots: str | None = None
+) -> DataFrame:
     """Daily backfill of one UTC day, written as that day's partition of the report
-    table at path `table` (a new one if None) and read back."""
+    table at path `table` (a new one if None) and read back. `snapshots` is the path of
+    daily position snapshots to read instead of older positions, if there are any."""
     from cellshare.sources.schemas import REPORT
     from cellshare.sources.sinks import new_path
 
     path = table or new_path(spark, "usage_report_by_day")
-    write_day_partition(report_for_day(spark, base_dir, day), path, day)
+    write_day_partition(report_for_day(spark, base_dir, day, snapshots), path, day)
     schema = StructType([*REPORT.fields, StructField("day", DateType())])
     out = spark.read.schema(schema).parquet(path).where(F.col("day") == F.lit(day).cast("date"))
     return out.select("day", *REPORT_COLUMNS)

@@ -55,3 +55,10 @@ pieces AS (
 SELECT cell_id, {_ts('ps - ps % 1800000')} AS period_start, CAST(sum(pe - ps) AS BIGINT) AS presence_ms,
        count(DISTINCT user_id) AS users, count(*) AS pieces
 FROM pieces GROUP BY cell_id, ps - ps % 1800000"""
+
+POSITION_DAY_SNAPSHOTS_SQL = f"""{_PAIRS},
+days AS (SELECT DISTINCT a // 86400000 AS d FROM pos),
+last AS (SELECT d, user_id, max(rn) AS rn FROM days JOIN pos ON a // 86400000 <= d GROUP BY d, user_id)
+SELECT CAST({_ts('d * 86400000')} AS DATE) AS day, user_id, {_ts('a00')} AS arrival_time, cell00 AS cell_id,
+       list(struct_pack(cell_id := cell_id, arrival_time := {_ts('a')}) ORDER BY slot) AS history
+FROM last JOIN pairs USING (user_id, rn) GROUP BY d, user_id, rn, a00, cell00"""

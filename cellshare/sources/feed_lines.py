@@ -25,9 +25,11 @@ runs on the executors with no Python in the hot path.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cellshare.sources.sinks import write_and_read
+
 POSITION_FILES = r"^cp_.*\.csv\z"
 FLOW_FILES = r"^flow_.*\.csv\z"
 
@@ -86,40 +88,43 @@ def _candidate_lines(lines: DataFrame, file_pattern: str) -> DataFrame:
     ).withColumn("_body", body)
 
 
-def _parse_positions(lines: DataFrame) -> DataFrame:
-    x = _candidate_lines(lines, POSITION_FILES)
-    shape_ok = F.col("_body").rlike(_line_pattern(3))
-    a, u, c = _field_values(F.col("_body"), 3)
+def _position_fields(body: Column) -> tuple[Column, list[Column]]:
+    """Whether a position line is accepted, and its columns."""
+    a, u, c = _field_values(body, 3)
     ts = parse_timestamp(a)
-    return x.select(
-        "file_name",
-        "line_no",
-        "line",
-        (shape_ok & ts.isNotNull()).alias("_ok"),
-        ts.alias("arrival_time"),
-        _null_if_empty(u).alias("user_id"),
-        _null_if_empty(c).alias("cell_id"),
-    )
+    return body.rlike(_line_pattern(3)) & ts.isNotNull(), [ts, _null_if_empty(u), _null_if_empty(c)]
 
 
-def _parse_flows(lines: DataFrame) -> DataFrame:
-    x = _candidate_lines(lines, FLOW_FILES)
-    shape_ok = F.col("_body").rlike(_line_pattern(5))
-    s, e, f, u, b = _field_values(F.col("_body"), 5)
+def _flow_fields(body: Column) -> tuple[Column, list[Column]]:
+    """Whether a flow line is accepted, and its columns."""
+    s, e, f, u, b = _field_values(body, 5)
     ts_s, ts_e = parse_timestamp(s), parse_timestamp(e)
     nbytes = F.when(b.rlike(_INTEGER), b.try_cast("bigint"))
-    bytes_ok = (b == "") | nbytes.isNotNull()
-    return x.select(
-        "file_name",
-        "line_no",
-        "line",
-        (shape_ok & ts_s.isNotNull() & ts_e.isNotNull() & bytes_ok).alias("_ok"),
-        ts_s.alias("flow_start_time"),
-        ts_e.alias("flow_end_time"),
-        _null_if_empty(f).alias("flow_id"),
-        _null_if_empty(u).alias("user_id"),
-        nbytes.alias("bytes"),
+    ok = body.rlike(_line_pattern(5)) & ts_s.isNotNull() & ts_e.isNotNull() & ((b == "") | nbytes.isNotNull())
+    return ok, [ts_s, ts_e, _null_if_empty(f), _null_if_empty(u), nbytes]
+
+
+def _parse(lines: DataFrame, pattern: str, fields, names: list[str]) -> DataFrame:
+    ok, columns = fields(F.col("_body"))
+    named = [c.alias(name) for c, name in zip(columns, names, strict=True)]
+    return _candidate_lines(lines, pattern).select("file_name", "line_no", "line", ok.alias("_ok"), *named)
+
+
+def _parse_positions(lines: DataFrame) -> DataFrame:
+    return _parse(lines, POSITION_FILES, _position_fields, POSITION_FIELDS)
+
+
+def _parse_flows(lines: DataFrame) -> DataFrame:
+    return _parse(lines, FLOW_FILES, _flow_fields, FLOW_FIELDS)
+
+
+def accepted(file_name: str, line_no: str, line: str) -> Column:
+    """Whether `position_lines` or `flow_lines` accept a line of a file."""
+    body = _body(F.col(line))
+    ok = F.when(F.col(file_name).rlike(POSITION_FILES), _position_fields(body)[0]).when(
+        F.col(file_name).rlike(FLOW_FILES), _flow_fields(body)[0]
     )
+    return (F.col(line_no) != 1) & (body != "") & F.coalesce(ok, F.lit(False))
 
 
 def position_lines(lines: DataFrame) -> DataFrame:
@@ -149,21 +154,40 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     return p.unionByName(f)
 
 
+def numbered_lines(files: DataFrame, file: str, spark_rows: int = 1_000_000) -> DataFrame:
+    """Lines read from text files with their number in the file, from 1, as `line_no`.
+
+    files: rows of a text source in file order, with the path in column `file` and the
+    start of their split in `split`. Spark reads a large file in several splits. The lines
+    of each are counted first; a line's number is its place in the split plus the lines of
+    earlier splits. Only the counts are shuffled, and broadcast up to `spark_rows`."""
+    # The lower 33 bits number the rows of a task, whichever task it is.
+    placed = files.withColumn("_row", F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1))
+    counts = placed.groupBy(F.col(file).alias("_file"), F.col("split").alias("_split")).agg(F.min("_row").alias("_first"), F.count("*").alias("_lines"))
+    earlier = Window.partitionBy("_file").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    counts = write_and_read(counts.withColumn("_before", F.coalesce(F.sum("_lines").over(earlier), F.lit(0))), "line-counts")
+    small = F.broadcast(counts) if counts.count() <= spark_rows else counts
+    met = placed.join(small, (F.col(file) == F.col("_file")) & (F.col("split") == F.col("_split")))
+    number = F.col("_row") - F.col("_first") + F.col("_before") + 1
+    return met.withColumn("line_no", number).drop("_row", "_file", "_split", "_first", "_lines", "_before")
+
+
 def read_drop_directory(spark: SparkSession, directory: str, pattern: str = "*.csv") -> DataFrame:
     """A folder of delivery files as a lines table (file_name, line_no, line).
 
-    Each file is read whole (`wholetext`): deliveries are small files, and line
-    numbers need the file's own order. Lines split on LF; a CR before it stays
-    in the line, as the parsing rules expect."""
+    Lines split on LF; a CR before it stays in the line, as the parsing rules expect, and
+    a final LF ends the last line. Files may be of any size: Spark reads large
+    ones in several splits, and no row holds more than a line."""
     files = (
         spark.read.option("pathGlobFilter", pattern)
-        .text(directory, wholetext=True)
-        .select(F.col("_metadata.file_name").alias("file_name"), F.col("value"))
+        .option("lineSep", "\n")
+        .text(directory)
+        .select(
+            F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_name").alias("file_name"),
+            F.col("_metadata.file_block_start").alias("split"), F.col("value").alias("line"),
+        )
     )
-    # A final LF ends the last line rather than starting an empty one.
-    text = F.regexp_replace(F.col("value"), r"\n\z", "")
-    lines = files.select("file_name", F.posexplode(F.split(text, "\n")).alias("_i", "line"))
-    return lines.select("file_name", (F.col("_i") + 1).cast("int").alias("line_no"), "line")
+    return numbered_lines(files, "path").select("file_name", F.col("line_no").cast("int").alias("line_no"), "line")
 
 
 def read_positions_csv(spark: SparkSession, directory: str, pattern: str = "cp_*.csv") -> DataFrame:

@@ -6,6 +6,7 @@ import datetime as dt
 import os
 import tempfile
 
+from cellshare.plans.archive import FEED_DAY_ARCHIVE_SQL, feed_day_archive
 from cellshare.sources.feed_lines import (
     flow_lines,
     position_lines,
@@ -13,6 +14,7 @@ from cellshare.sources.feed_lines import (
     rejected_lines,
 )
 from cellshare.sources.schemas import FEED_LINES
+from tests.compare import assert_same_rows
 
 # Made-up delivery lines for the test, one case per line.
 POSITION_FILE = [
@@ -122,3 +124,26 @@ def test_report_csv_is_one_file_in_report_order(spark):
         return tuple((v is not None, v) for v in k)
 
     assert [key(k) for k in got_keys] == sorted(key(k) for k in keys)
+
+
+def test_line_numbers_of_files_read_in_splits(spark, tmp_path):
+    lines = [f"line {i}" + "x" * (i % 90) + "\r" * (i % 2) for i in range(6000)] + ["", "end"]
+    (tmp_path / "cp_a.csv").write_bytes("\n".join(lines).encode())
+    (tmp_path / "cp_b.csv").write_bytes(b"one\n\ntwo\n")
+    (tmp_path / "cp_c.csv").write_bytes(b"")
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    try:
+        read = read_drop_directory(spark, str(tmp_path))
+        assert read.rdd.getNumPartitions() > 20
+        found = {(r.file_name, r.line_no): r.line for r in read.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert found == {("cp_a.csv", i + 1): x for i, x in enumerate(lines)} | {
+        ("cp_b.csv", 1): "one", ("cp_b.csv", 2): "", ("cp_b.csv", 3): "two"
+    }
+
+
+def test_day_archives_match_sql(spark, sf0001, odd):
+    for base in (sf0001, odd):
+        assert_same_rows(feed_day_archive(spark, base), base, FEED_DAY_ARCHIVE_SQL)
