@@ -14,15 +14,22 @@ from pyspark.sql import functions as F
 from cellshare.sources.sinks import write_and_read
 
 
-def _lowest(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(F.min("other").alias("lowest"))
+def _with_lowest(links: DataFrame) -> DataFrame:
+    """Add each node's smallest neighbour.
+
+    The key is an expression of the grouped column, so the join shuffles the minima
+    anew. Only then can Spark split the links of a node with very many."""
+    node = F.col("node")
+    node = F.concat(node, F.lit("")) if dict(links.dtypes)["node"] == "string" else node.bitwiseXOR(F.lit(0).cast("long"))
+    lowest = links.groupBy("node").agg(F.min("other").alias("lowest")).select(node.alias("_node"), "lowest")
+    return links.join(lowest, F.col("node") == F.col("_node")).drop("_node")
 
 
 def _point_higher_neighbours(links: DataFrame) -> DataFrame:
     """Each node sends its smallest neighbour to its larger neighbours."""
     both = links.select("node", "other").union(links.select(F.col("other"), F.col("node")))
     return (
-        both.join(_lowest(both), "node")
+        _with_lowest(both)
         .where("other > node")
         .select(F.col("other").alias("node"), F.least("node", "lowest").alias("other"))
         .distinct()
@@ -31,7 +38,7 @@ def _point_higher_neighbours(links: DataFrame) -> DataFrame:
 
 def _point_lower_neighbours(links: DataFrame) -> DataFrame:
     """Each node sends its smallest neighbour to itself and to its smaller neighbours."""
-    met = links.join(_lowest(links), "node")
+    met = _with_lowest(links)
     return (
         met.where("other > lowest")
         .select(F.col("other").alias("node"), F.col("lowest").alias("other"))
@@ -43,7 +50,7 @@ def _point_lower_neighbours(links: DataFrame) -> DataFrame:
 def connected_components(links: DataFrame) -> DataFrame:
     """The component of every linked node.
 
-    links: two columns of one ordered type. Rows with a null, loops and repeats
+    links: two columns of strings or of longs. Rows with a null, loops and repeats
     are ignored. Returns `node` and `component` (the smallest node reachable),
     one row per node that has a link; an empty table gives an empty one. Every
     step is written to the shared work folder, so lost executors cost one step."""

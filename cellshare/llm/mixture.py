@@ -66,7 +66,8 @@ def _overlap(start: Column, size: Column, other: Column, length: Column) -> Colu
 
 
 def mix_sources(
-    docs: DataFrame, weights: DataFrame, most: int = 3, block_words: int = 64, shard_words: int = 4_000_000, seed: int = 1
+    docs: DataFrame, weights: DataFrame, most: int = 3, block_words: int = 64, shard_words: int = 4_000_000,
+    shard_rows: int = 50_000, seed: int = 1
 ) -> DataFrame:
     """How many words of each document the mix takes, repeats counted.
 
@@ -75,10 +76,11 @@ def mix_sources(
     `source_size`, `target` (of the source) and `taken`, which replace columns of
     the same names. Sources without weight get target 0. A null or empty text has
     size 0 and gives nothing. Only tables with a row per source or per shard are
-    handled in single tasks."""
+    handled in single tasks. A shard has about `shard_words` words or `shard_rows`
+    rows, whichever is less."""
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
     sized = set_aside(docs, "doc_id", "source", "text").withColumn("size", size)
-    totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
+    totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("rows"))
     weights = weights.select(F.col("source").alias("_source"), F.col("weight").cast("double"))
 
     def plan(sources: pd.DataFrame) -> pd.DataFrame:
@@ -87,7 +89,7 @@ def mix_sources(
         targets = np.zeros(len(sizes))
         targets[weight > 0] = capped_targets(sizes[weight > 0], weight[weight > 0], most)
         blocks = highest_quotients(targets, round(targets.sum() / block_words), np.ceil(most * sizes / block_words))
-        shards = np.maximum(1, np.ceil(sizes / shard_words)).astype(int)
+        shards = np.ceil(np.maximum(sizes / shard_words, sources["rows"].to_numpy() / shard_rows)).astype(int)
         return sources[["source", "source_size"]].assign(target=targets, blocks=blocks, shards=shards)
 
     sources = (

@@ -248,6 +248,12 @@ def test_mixture_comes_near_its_targets(spark, texts):
     assert mix_sources(docs.limit(0), cycled_weights(docs.limit(0), (1,))).count() == 0
 
 
+def test_many_short_texts_make_many_shards(spark):
+    docs = spark.range(3000).selectExpr("id doc_id", "if(id % 10 = 0, 'two words', '') text", "'a' source")
+    rows = mix_sources(docs, cycled_weights(docs, (1,)), block_words=2, shard_rows=100).collect()
+    assert sum(r.taken for r in rows) == pytest.approx(600, abs=60) and all(r.taken <= 3 * r.size for r in rows)
+
+
 def test_highest_quotients_one_by_one():
     rng = np.random.default_rng(4)
     for _ in range(50):
