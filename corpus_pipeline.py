@@ -2,6 +2,11 @@
 
 Each stage takes the documents that the one before left. `run` writes them as a
 table between stages, so a lost executor costs one stage at most.
+
+Documents with a null or empty text pass every stage but the last, which takes no words
+of them. Repeated rows pass together, or all go. Other columns stay as they are. An
+empty table gives an empty one. Ids are expected to be unique: where texts share an id,
+a decision about one holds for all.
 """
 
 from __future__ import annotations
@@ -21,7 +26,8 @@ LEAK_WORDS = 8
 
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Documents scored below 0.7 by a model of the table `labels`."""
+    """Documents scored below 0.7 by a model of the table `labels`. Without labels all
+    score 0.5 and stay."""
     labels = spark.read.parquet(table_path(base_dir, "labels"))
     machine = toxicity.fit(docs, labels, "toxic")
     return docs.where(toxicity.score("text", machine) < 0.7)
