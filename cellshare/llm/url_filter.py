@@ -22,6 +22,7 @@ ALLOW, BLOCK = "allow", "block"
 _CANONICAL = r"(?is)<link\b(?=[^>]*\brel\s*=\s*[\"']?canonical\b)[^>]*\bhref\s*=\s*[\"']?([^\"'\s>]+)"
 _REFRESH = r"(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*[\"']?refresh\b)[^>]*\burl\s*=\s*[\"']?([^\"'\s>]+)"
 
+
 @dataclass(frozen=True)
 class Rule:
     """Verdict for a host with its subdomains, below a path prefix."""
