@@ -4,15 +4,17 @@ Documents with equal sets are one entry. Each entry has a MinHash signature, and
 is posted under pairs of a coordinate and its value. Two entries that are similar
 enough agree in at least `matches` coordinates, so they share a pair among the
 first few when pairs are ordered from rare to frequent (prefix filter), and an
-entry with too few shared pairs is skipped at once.
+entry with too few shared pairs is skipped at once. For two entries that met, the
+coordinates in which they agree are then counted over their whole signatures, which
+skips the long lists of frequent pairs. Only those with `matches` or more stay.
 
 Entries under one pair are not compared with each other but with a hub, the one
 with the most frequent pairs, usually the text that the others were copied from.
 An entry that is no link of the hub may still be one of another copy. Then the
 two differ from the hub in common shingles (see `_least_common`), and are
-compared if they share one of those. So a group of n copies costs about n
-comparisons, and no link between groups is lost. All links are confirmed on the
-full sets.
+compared if they share one of those and collide often enough. So a group of n
+copies costs about n comparisons, and no link between groups is lost. All links are
+confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -127,6 +129,14 @@ def _hub_pairs(postings: DataFrame) -> DataFrame:
     )
 
 
+def _often_colliding(pairs: DataFrame, entries: DataFrame, matches: int, one: str, other: str) -> DataFrame:
+    """The pairs of entries whose signatures agree in at least `matches` coordinates."""
+    a = entries.select(F.col("entry").alias("_a"), F.col("pairs").alias("_pairs_1"))
+    b = entries.select(F.col("entry").alias("_b"), F.col("pairs").alias("_pairs_2"))
+    met = pairs.join(a, F.col(one) == F.col("_a")).join(b, F.col(other) == F.col("_b"))
+    return met.where(F.size(F.array_intersect("_pairs_1", "_pairs_2")) >= matches).select(*pairs.columns)
+
+
 def _least_common(added: int, missing: int, percent: int) -> int:
     """Of y's `added` and `missing` shingles against a hub, how many x must share.
 
@@ -224,12 +234,14 @@ def _confirmed(pairs: DataFrame, percent: int) -> DataFrame:
     return pairs.where(link("set_1", "set_2")).select("a", "b")
 
 
-def near_copies(docs: DataFrame, percent: int = 80) -> DataFrame:
+def near_copies(docs: DataFrame, percent: int = 80, miss: float = 1e-5) -> DataFrame:
     """One row per row of `docs` (`doc_id`, `text`): `doc_id`, `n_shingles` (distinct)
     and `component_id`, the smallest id that links lead to.
 
     Documents are linked if 100 * common shingles >= percent * all shingles of the
-    two. A null, empty or blank text has no shingles and no links. Rows with a null
+    two. Of links at the least similarity, a share of up to `miss` may not be found; with
+    0, one equal coordinate is enough, and none is lost in practice, for more
+    comparisons. A null, empty or blank text has no shingles and no links. Rows with a null
     `doc_id` have no links and a null `component_id`. Rows that share an id but not
     the text are documents of their own."""
     docs = docs.select(F.col("doc_id").cast("long"), "text")
@@ -237,8 +249,12 @@ def near_copies(docs: DataFrame, percent: int = 80) -> DataFrame:
     known = sketches.where("doc_id is not null and n_shingles > 0")
     # An id may have several texts, so an entry goes by a hash of its set.
     entries = known.groupBy("mark", "mark_2").agg(F.min("doc_id").alias("first_id"), F.any_value("pairs").alias("pairs"))
-    entries = entries.withColumn("entry", F.col("mark"))
-    pairs = write_and_read(_hub_pairs(_postings(entries, least_matches(percent))), "hub-pairs")
+    entries = write_and_read(entries.withColumn("entry", F.col("mark")), "entries")
+    matches = least_matches(percent, miss)
+    pairs = write_and_read(_hub_pairs(_postings(entries, matches)), "hub-pairs")
+    # Where a pair has other entries too, they are told apart by their differences from the hub.
+    alone = _often_colliding(pairs.where("not more"), entries, matches, "entry", "hub")
+    pairs = write_and_read(pairs.where("more").union(alone), "hub-pairs")
 
     def packed(batches):
         for batch in batches:
@@ -255,7 +271,7 @@ def near_copies(docs: DataFrame, percent: int = 80) -> DataFrame:
     sets = write_and_read(sets, "shingle-sets")
 
     hubs = write_and_read(_compare_with_hubs(_with_sets(pairs, sets, "entry", "hub"), percent), "hub-links")
-    others = _pairs_without_hub(hubs.where("differences is not null"), percent)
+    others = _often_colliding(_pairs_without_hub(hubs.where("differences is not null"), percent), entries, matches, "a", "b")
     links = hubs.where("link").select(F.col("entry").alias("a"), F.col("hub").alias("b"))
     classes = connected_components(links.union(_confirmed(_with_sets(others, sets, "a", "b"), percent)))
 

@@ -196,23 +196,44 @@ def test_perfect_hash_numbers_keys_without_gaps():
     assert PerfectHash.build(keys[:0]).numbers(keys[:3]).tolist() == [-1, -1, -1]
 
 
-@pytest.mark.parametrize("percent", [80, 85])
-def test_near_copies(spark, texts, percent):
+def _copy_groups(texts, percent):
+    """Each text's number of shingles and smallest linked text, by comparing all pairs."""
     sets = []
     for text in texts:
         words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower())
         sets.append({tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set())
+    links = [(i, j) for i, a in enumerate(sets) for j, b in enumerate(sets) if a and b and 100 * len(a & b) >= percent * len(a | b)]
     group = list(range(len(texts)))
     for _ in texts:
-        for i, a in enumerate(sets):
-            for j, b in enumerate(sets):
-                if a and b and 100 * len(a & b) >= percent * len(a | b):
-                    group[i] = group[j] = min(group[i], group[j])
+        for i, j in links:
+            group[i] = group[j] = min(group[i], group[j])
+    return {i: (len(s), group[i]) for i, s in enumerate(sets)}
+
+
+@pytest.mark.parametrize("percent", [80, 85])
+def test_near_copies(spark, texts, percent):
     found = {r.doc_id: (r.n_shingles, r.component_id) for r in near_copies(_docs(spark, texts), percent).collect()}
-    assert found == {i: (len(s), group[i]) for i, s in enumerate(sets)}
+    assert found == _copy_groups(texts, percent)
     assert near_copies(_docs(spark, texts).limit(0), percent).count() == 0
 
 
+@pytest.mark.parametrize("miss", [1e-5, 0])
+def test_near_copies_around_the_least_similarity(spark, miss):
+    """Copies of copies, each with a few words changed: many pairs just reach the
+    threshold, many just miss it, and chains of links lead away from every text."""
+    rng = random.Random(8)
+    family = [[_words(rng, 150)] for _ in range(4)]
+    for texts in family:
+        for _ in range(40):
+            copy = list(rng.choice(texts))
+            for place in rng.sample(range(len(copy)), rng.randint(1, 5)):
+                copy[place] = f"new{rng.randrange(10**6)}"
+            texts.append(copy)
+    texts = [" ".join(x) for texts in family for x in texts]
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in near_copies(_docs(spark, texts), 85, miss).collect()}
+    assert found == _copy_groups(texts, 85)
+
+
 def test_near_copies_of_all_texts_of_an_id(spark):
     rng = random.Random(4)
     one, other = _words(rng, 100), _words(rng, 100)
