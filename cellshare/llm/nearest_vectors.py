@@ -8,6 +8,9 @@ ranked by their exact cosine. The radius is learned too: nearly all true
 neighbours in a sample lie within it.
 
 Queries and rows meet in blocks of bounded size, so no task holds all of either.
+Where vectors have no close neighbours, a tenth of all codes may lie within the
+radius. They are found and ranked inside a block and never leave it; only each
+block's `k` best do. The rows are shuffled once per block of queries.
 """
 
 from __future__ import annotations
@@ -19,6 +22,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cellshare.llm.vectors import matrix
+
 _BITS = np.array([bin(i).count("1") for i in range(256)], np.uint8)
 
 
@@ -85,7 +90,7 @@ def usable(vector: str) -> Column:
 
 
 def nearest(
-    vectors: DataFrame, queries: DataFrame, k: int = 5, sample_rows: int = 8192, block_rows: int = 16_384, query_rows: int = 1024
+    vectors: DataFrame, queries: DataFrame, k: int = 5, sample_rows: int = 8192, block_rows: int = 16_384, query_rows: int = 8192
 ) -> DataFrame:
     """The `k` nearest found for each query, fewer only if there are fewer vectors.
 
@@ -115,7 +120,7 @@ def nearest(
         ids, query_ids = other.column("vec_id").to_numpy(), one.column("vec_id").to_numpy()
         found: list[tuple] = []
         if len(ids) and len(query_ids):
-            data, query = (np.array(x.column("embedding").to_pylist(), float) for x in (other, one))
+            data, query = (matrix(x.column("embedding")).astype(float) for x in (other, one))
             norms, query_norms = np.linalg.norm(data, axis=1), np.linalg.norm(query, axis=1)
             indexes, codes = SubstringIndexes(model.encode(data / norms[:, None])), model.encode(query / query_norms[:, None])
             for query_id, vector, norm, code in zip(query_ids, query, query_norms, codes, strict=True):
