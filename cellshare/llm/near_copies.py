@@ -12,13 +12,14 @@ Entries under one pair are not compared with each other but with a hub, the one
 with the most frequent pairs, usually the text that the others were copied from.
 An entry that is no link of the hub may still be one of another copy. Then the
 two differ from the hub in common shingles (see `_least_common`), and are
-compared if they share one of those and collide often enough. So a group of n
-copies costs about n comparisons, and no link between groups is lost. All links are
-confirmed on the full sets.
+compared if they share one of those and collide often enough, unless links already
+lead from both to the hub. So a group of n copies costs about n comparisons, and no
+link between groups is lost. All links are confirmed on the full sets.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from math import comb
 
 import numpy as np
@@ -189,35 +190,56 @@ def _compare_with_hubs(pairs: DataFrame, percent: int) -> DataFrame:
     return pairs.select("entry", "hub", "more", "set_1", "set_2").mapInArrow(rows, schema)
 
 
-def _pairs_without_hub(hubs: DataFrame, percent: int) -> DataFrame:
-    """Pairs `a`, `b` of entries under one hub that may be links though `a` is no
-    link of the hub. They share one of b's rarest differences, which is also one of
-    a's rarest if b is no link of the hub either. Where a link's two lists first
-    meet, enough differences follow in both for it to be one (`slack`)."""
-    every = hubs.select(
+def _shared_differences(hubs: DataFrame) -> DataFrame:
+    """The differences (`key`) that entries under one hub have in common, whether each
+    is among the entry's rarest (`rare`), and how many follow in the order (`rest`)."""
+    every = hubs.where("differences is not null").select(
         "hub", "entry", "link", "slack", F.size("differences").alias("count"), "posts", F.explode("differences").alias("shingle")
     ).withColumn("key", F.xxhash64("hub", "shingle"))
     # Differences of one entry only stand first in the order and need no posting.
     first = F.col("posts") - F.col("count") + F.size("found")
-    shared = (
+    return (
         every.join(keys_met_again(every, "key", "_key"), F.col("key") == F.col("_key"))
         .groupBy("hub", "entry", "link", "slack", "posts", "count")
         .agg(F.sort_array(F.collect_list(F.struct("times", "key"))).alias("found"))
-        .select("entry", "link", "slack", first.alias("first"), F.size("found").alias("size"), F.posexplode("found").alias("place", "at"))
+        .select("hub", "entry", "link", "slack", first.alias("first"), F.size("found").alias("size"), F.posexplode("found").alias("place", "at"))
         .select(
-            "entry", "link", "slack", (F.col("place") < F.col("first")).alias("rare"), (F.col("size") - F.col("place")).alias("rest"),
+            "hub", "entry", "link", "slack", (F.col("place") < F.col("first")).alias("rare"), (F.col("size") - F.col("place")).alias("rest"),
             F.col("at.key").alias("key"),
         )
     )
-    probes = shared.where("not link").select(F.col("entry").alias("a"), "key", F.col("rare").alias("rare_in_a"), "slack", "rest")
-    posts = shared.where("rare").select(F.col("entry").alias("b"), F.col("key").alias("_key"), "link", F.col("slack").alias("_slack"), F.col("rest").alias("_rest"))
-    enough = F.col("slack") + F.col("_slack") + 2 * (100 + percent) * F.least("rest", "_rest") >= 0
-    once = F.col("rare_in_a") & (F.col("a") < F.col("b"))
-    return (
-        probes.join(posts, (F.col("key") == F.col("_key")) & (F.col("a") != F.col("b")) & (F.col("link") | once) & enough)
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        .distinct()
+
+
+def _pairs_without_hub(ones: DataFrame, others: DataFrame, percent: int) -> DataFrame:
+    """Pairs `a`, `b` of entries under one `hub` that may be links though `a` is no
+    link of the hub, and how many differences `met`. They share one of b's rarest
+    differences, which is also one of a's rarest if b is no link of the hub either.
+    Where a link's two lists first meet, enough differences follow in both for it to
+    be one (`slack`)."""
+    probes = ones.select("hub", F.col("entry").alias("a"), "key", F.col("rare").alias("rare_in_a"), "slack", "rest")
+    posts = others.where("rare").select(
+        F.col("entry").alias("b"), F.col("key").alias("_key"), "link", F.col("slack").alias("_slack"), F.col("rest").alias("_rest")
     )
+    enough = F.col("slack") + F.col("_slack") + 2 * (100 + percent) * F.least("rest", "_rest") >= 0
+    both = (F.col("key") == F.col("_key")) & (F.col("a") != F.col("b")) & (F.col("link") | F.col("rare_in_a"))
+    return probes.join(posts, both & enough).groupBy("hub", "a", "b").agg(F.count("*").alias("met"))
+
+
+def _links_without_hub(hubs: DataFrame, confirm: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
+    """Links `a`, `b` of entries that are no link of their hub, enough of them to join
+    the same classes as all would.
+
+    The links of a hub are one class, so a link to any of them settles an entry. The
+    one with most differences in common is tried first. Only entries that this leaves
+    open are compared with all others."""
+    shared = write_and_read(_shared_differences(hubs), "differences")
+    apart = shared.where("not link")
+    near = _pairs_without_hub(apart, shared.where("link"), percent).groupBy("hub", "a").agg(F.max(F.struct("met", "b")).alias("best"))
+    settled = write_and_read(confirm(near.select("hub", "a", F.col("best.b").alias("b"))), "settled")
+    done = settled.select(F.col("hub").alias("_hub"), F.col("a").alias("_a"))
+    still_open = apart.join(done, (F.col("hub") == F.col("_hub")) & (F.col("entry") == F.col("_a")), "left_anti")
+    rest = _pairs_without_hub(still_open, shared, percent).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    return settled.select("a", "b").union(confirm(rest.distinct()))
 
 
 def _confirmed(pairs: DataFrame, percent: int) -> DataFrame:
@@ -231,7 +253,7 @@ def _confirmed(pairs: DataFrame, percent: int) -> DataFrame:
             out.append(_linked(len(np.intersect1d(x, y, assume_unique=True)), len(x), len(y), percent))
         return pa.array(out, pa.bool_())
 
-    return pairs.where(link("set_1", "set_2")).select("a", "b")
+    return pairs.where(link("set_1", "set_2")).drop("set_1", "set_2")
 
 
 def near_copies(docs: DataFrame, percent: int = 80, miss: float = 1e-5) -> DataFrame:
@@ -271,9 +293,9 @@ def near_copies(docs: DataFrame, percent: int = 80, miss: float = 1e-5) -> DataF
     sets = write_and_read(sets, "shingle-sets")
 
     hubs = write_and_read(_compare_with_hubs(_with_sets(pairs, sets, "entry", "hub"), percent), "hub-links")
-    others = _often_colliding(_pairs_without_hub(hubs.where("differences is not null"), percent), entries, matches, "a", "b")
+    confirm = lambda x: _confirmed(_with_sets(_often_colliding(x, entries, matches, "a", "b"), sets, "a", "b"), percent)
     links = hubs.where("link").select(F.col("entry").alias("a"), F.col("hub").alias("b"))
-    classes = connected_components(links.union(_confirmed(_with_sets(others, sets, "a", "b"), percent)))
+    classes = connected_components(links.union(_links_without_hub(hubs, confirm, percent)))
 
     named = entries.select("mark", "mark_2", "entry", "first_id").join(classes, F.col("entry") == F.col("node"), "left")
     least = named.where("component is not null").groupBy(F.col("component").alias("_component")).agg(F.min("first_id").alias("least_id"))
