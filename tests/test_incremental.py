@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from cellshare.functions.timefns import utc_wall_clock
-from cellshare.plans import report, report_sql
+from cellshare.plans import incremental, report, report_sql
 from cellshare.sources.tables import prepare_flows, prepare_positions
 from tests.compare import _norm, assert_same_rows
 from tests.conftest import data_root
@@ -23,33 +25,86 @@ def _feeds(spark, folder):
     return report._feeds(spark, os.path.join(data_root(), folder))
 
 
-def test_runs_end_with_the_whole_report(spark):
-    base = os.path.join(data_root(), "sf0.001")
-    assert_same_rows(report.usage_report_incremental(spark, base), base, report_sql.USAGE_REPORT_SQL)
+@pytest.mark.parametrize("folder,hours", [("sf0.001", 6), ("odd", 30)])
+def test_runs_end_with_the_whole_report(spark, folder, hours):
+    base = os.path.join(data_root(), folder)
+    assert_same_rows(incremental.usage_report_incremental(spark, base, hours), base, report_sql.USAGE_REPORT_SQL)
 
 
-def test_first_new_day_per_run_matches_run_by_run(spark):
+def test_changed_days_match_run_by_run(spark):
     pos, fl = _feeds(spark, "odd")
-    pos_d = pos.withColumn("_d", report.delivery_time("source_file"))
-    fl_d = fl.withColumn("_d", report.delivery_time("source_file"))
-    cuts = report.incremental_cutoffs(spark, pos_d, fl_d, 6)
-    got = report.first_new_day_per_run(pos, fl, cuts)
-    want, last = {}, None
-    for j, cut in enumerate(cuts):
-        def new(df):
-            cond = F.col("_d") <= F.lit(cut)
-            if last is not None:
-                cond = cond & (F.col("_d") > F.lit(last))
-            return df.where(cond).drop("_d")
-
-        t = prepare_positions(new(pos_d)).select(F.col("arrival_time").alias("_t")).unionByName(
-            prepare_flows(new(fl_d)).select(F.col("flow_end_time").alias("_t"))
-        )
-        day = t.agg(F.min(F.to_date(utc_wall_clock("_t")))).first()[0]
-        if day is not None:
-            want[j] = day
-        last = cut
-    assert got == want
+    cuts = report.incremental_cutoffs(spark, pos, fl, 6)
+    run = sum(F.when(report.delivery_time("source_file") > F.lit(c), 1).otherwise(0) for c in cuts)
+    bucket = incremental.user_bucket(4)
+    pos = prepare_positions(pos, keep=("source_file",)).withColumn("run", run).withColumn("bucket", bucket)
+    fl = prepare_flows(fl, keep=("source_file",)).withColumn("run", run).withColumn("bucket", bucket)
+    want = {}
+    for df, time in ((pos, "arrival_time"), (fl, "flow_end_time")):
+        for r in df.select("run", "bucket", F.to_date(utc_wall_clock(time)).alias("day")).collect():
+            days = want.setdefault(r["run"], {})
+            days[r["bucket"]] = min(r["day"], days.get(r["bucket"], r["day"]))
+    assert incremental.changed_days(pos, fl) == want
+
+
+BUCKETS = 8
+
+
+def _deliveries(spark, folder, positions, flows):
+    """Stored deliveries of (run, user, minute, cell) and (run, user, flow, first minute, last minute)."""
+    at = lambda minute: dt.datetime(2024, 3, 4, tzinfo=dt.timezone.utc) + dt.timedelta(minutes=minute)
+    pos = [(at(m), user, cell, run) for run, user, m, cell in positions]
+    fl = [(at(a), at(b), flow, user, 6000, run) for run, user, flow, a, b in flows]
+    pos = spark.createDataFrame(pos, "arrival_time timestamp, user_id string, cell_id string, run int")
+    fl = spark.createDataFrame(
+        fl, "flow_start_time timestamp, flow_end_time timestamp, flow_id string, user_id string, bytes bigint, run int"
+    )
+    return [incremental.store_deliveries(x, f"{folder}/{n}", BUCKETS) for x, n in ((pos, "positions"), (fl, "flows"))]
+
+
+def _merge(pos, fl, run, table):
+    changed = incremental.changed_days(pos.where(F.col("run") == run), fl.where(F.col("run") == run))
+    incremental.merge_run(pos, fl, run, changed.get(run, {}), table, BUCKETS)
+
+
+def _table(spark, path):
+    return incremental.read_report_table(spark, path).drop("day", "bucket")
+
+
+def test_a_run_leaves_files_of_other_users_and_earlier_days_alone(spark, tmp_path):
+    users = [f"u{i}" for i in range(20)]
+    day = 24 * 60
+    positions = [(0, u, d * day + 5, f"c{d}") for u in users for d in range(3)] + [(1, "u3", day + 20, "late")]
+    flows = [(0, u, f"{u}-{d}", d * day + 10, d * day + 40) for u in users for d in range(3)]
+    pos, fl = _deliveries(spark, tmp_path, positions, flows)
+    table = f"{tmp_path}/report"
+    _merge(pos, fl, 0, table)
+    bucket = spark.createDataFrame([("u3",)], "user_id string").select(incremental.user_bucket(BUCKETS)).first()[0]
+    untouched = {}
+    for file in (x for name in ("positions", "flows", "report") for x in (tmp_path / name).rglob("part-*.parquet")):
+        if f"bucket={bucket}" not in file.parts or "day=2024-03-04" in file.parts:
+            untouched[file] = file.read_bytes()
+            # Made-up damage: a run that read this file would fail.
+            file.write_bytes(b"damaged")
+            file.with_name(f".{file.name}.crc").unlink(missing_ok=True)
+    assert len({f.parts[-2] for f in untouched}) > 4
+    _merge(pos, fl, 1, table)
+    for file, content in untouched.items():
+        assert file.read_bytes() == b"damaged"
+        file.write_bytes(content)
+    got = _table(spark, table)
+    assert _bag(got) == _bag(report.usage_report_frames(pos, fl, ordered=False))
+    assert got.where("cell_id = 'late'").count() > 0
+
+
+def test_a_flow_that_loses_all_rows_leaves_the_table(spark, tmp_path):
+    # Twenty reports at the flow's very end fill all of its slots with empty visits.
+    positions = [(0, "u", 0, "c")] + [(1, "u", 60, f"c{i}") for i in range(20)]
+    pos, fl = _deliveries(spark, tmp_path, positions, [(0, "u", "f", 10, 60)])
+    table = f"{tmp_path}/report"
+    _merge(pos, fl, 0, table)
+    assert _table(spark, table).count() > 0
+    _merge(pos, fl, 1, table)
+    assert _table(spark, table).count() == report.usage_report_frames(pos, fl, ordered=False).count() == 0
 
 
 def test_a_repeated_run_changes_nothing(spark):
