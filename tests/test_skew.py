@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import re
 
+from pyspark.sql import functions as F
+
 from cellshare.operators import asof
 from cellshare.operators.timeline import SkewPolicy, build_timeline, heavy_keys
 from cellshare.operators.visits import sub_flows, uncapped_visits
@@ -103,3 +105,13 @@ def test_heavy_users_are_dealt_by_chunk_after_joins_on_the_user(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
     assert re.search(r"hashpartitioning\(user_id#\d+, _chunk#\d+L", plan)
+
+
+def test_tasks_follow_the_number_of_rows(spark):
+    """8 partitions are set for the session; a task must not get more rows as tables grow."""
+    pos = spark.range(40_000).selectExpr(
+        "concat('u', id % 5000) AS user_id", "timestamp_millis(1709500000000 + id) AS arrival_time", "'c' AS cell_id"
+    )
+    timeline = build_timeline(pos, depth=0, policy=SkewPolicy(rows_per_task=1000))
+    tasks = [r["count"] for r in timeline.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(tasks) == 40_000 and max(tasks) <= 2000
