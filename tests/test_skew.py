@@ -115,3 +115,19 @@ def test_tasks_follow_the_number_of_rows(spark):
     timeline = build_timeline(pos, depth=0, policy=SkewPolicy(rows_per_task=1000))
     tasks = [r["count"] for r in timeline.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(tasks) == 40_000 and max(tasks) <= 2000
+
+
+def test_long_flows_meet_blocks_of_positions(spark):
+    """A flow over 2,000 positions is dealt out by blocks, not once per position."""
+    pos = spark.range(3000).selectExpr(
+        "'u' AS user_id", "timestamp_millis(1709500000000 + id * 1000) AS arrival_time", "concat('c', id) AS cell_id"
+    )
+    flow = spark.sql(
+        "SELECT 'u' AS user_id, 'f' AS flow_id, timestamp_millis(1709500500500) AS flow_start_time, "
+        "timestamp_millis(1709502500500) AS flow_end_time, 7L AS bytes"
+    )
+    visits = uncapped_visits(pos, flow)
+    rows = sorted((int(r.cell_id[1:]), int(r.sub_flow_id[2:])) for r in visits.collect())
+    assert rows == [(cell, 2500 - cell) for cell in range(500, 2501)]
+    plan = visits._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"hashpartitioning\([^)]*rank", plan)
