@@ -9,6 +9,7 @@ a rewrite of the days since they arrived, and nothing older is read.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from cellshare.functions.timefns import DAY_MS, from_millis, to_millis, utc_literal, utc_wall_clock
 from cellshare.operators.asof import flows_with_history
 from cellshare.operators.timeline import DEFAULT_POLICY, SkewPolicy, with_heavy_keys
-from cellshare.plans.report import delivery_time, incremental_cutoffs
+from cellshare.plans.report import delivery_run, incremental_cutoffs
 from cellshare.sources.sinks import new_path
 from cellshare.sources.tables import prepare_positions, read_flows, read_positions
 
@@ -48,11 +49,18 @@ def positions_in(snapshot: DataFrame) -> DataFrame:
     return snapshot.select("user_id", F.inline("history"))
 
 
+def last_of_days(positions: DataFrame, depth: int = 20) -> DataFrame:
+    """Each user's last `depth` positions of every day: no others can be among the last
+    `depth` at the end of a day."""
+    latest = Window.partitionBy("user_id", _day("arrival_time")).orderBy(F.desc("arrival_time"), F.desc_nulls_last("cell_id"))
+    return positions.withColumn("_r", F.row_number().over(latest)).where(F.col("_r") <= depth).drop("_r")
+
+
 def snapshots_since(before: DataFrame, positions: DataFrame, policy: SkewPolicy = DEFAULT_POLICY) -> DataFrame:
     """`day` and snapshot rows for every day on which one of `positions` arrived.
 
-    before: the snapshot that `positions` (prepared, all later) follow. Every user known by
-    a day has a row for it, also without a report that day."""
+    before: the snapshot that `positions` (those of `last_of_days`, all later) follow. Every
+    user known by a day has a row for it, also without a report that day."""
     active = positions.select("user_id", _day("arrival_time").alias("day")).distinct()
     days = sorted(x[0] for x in active.select("day").distinct().collect())
     end = from_millis(to_millis(F.to_timestamp(F.concat(F.col("day").cast("string"), F.lit(" 00:00:00Z")), "yyyy-MM-dd HH:mm:ssX")) + DAY_MS - 1)
@@ -78,22 +86,26 @@ def refresh_snapshots(delivered: DataFrame, new: DataFrame, table: str, policy:
     first = prepare_positions(new).agg(F.min(_day("arrival_time"))).first()[0]
     if first is None:
         return
-    since = prepare_positions(delivered.where(F.col("arrival_time") >= _start_of(first)))
-    snapshots = snapshots_since(snapshot_before(spark, table, first), since, policy)
+    since = last_of_days(prepare_positions(delivered.where(F.col("arrival_time") >= _start_of(first)))).persist()
+    # With so few positions a day, no user is heavy any more.
+    snapshots = snapshots_since(snapshot_before(spark, table, first), since, replace(policy, heavy=()))
     writer = snapshots.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy("day").parquet(table)
+    since.unpersist()
 
 
 def position_day_snapshots(spark: SparkSession, base_dir: str, every_hours: int = 24) -> DataFrame:
     """The table of daily snapshots after repeated runs over newly delivered files."""
     positions = read_positions(spark, base_dir)
-    table = new_path(spark, "position_day_snapshots")
-    policy = with_heavy_keys(DEFAULT_POLICY, prepare_positions(positions))
-    delivered_at, last = delivery_time("source_file"), None
-    for cut in incremental_cutoffs(spark, positions, read_flows(spark, base_dir), every_hours):
-        delivered = positions.where(delivered_at <= F.lit(cut))
-        refresh_snapshots(delivered, delivered if last is None else delivered.where(delivered_at > F.lit(last)), table, policy)
-        last = cut
-    if last is None:
+    cuts = incremental_cutoffs(spark, positions, read_flows(spark, base_dir), every_hours)
+    if not cuts:
         return spark.createDataFrame([], f"day date, {_SCHEMA}")
+    table, stored = new_path(spark, "position_day_snapshots"), new_path(spark, "delivered_positions")
+    # Stored by run, so that a run reads no later deliveries and looks for new ones only in its own.
+    by_run = positions.withColumn("run", delivery_run(cuts))
+    by_run.write.partitionBy("run").parquet(stored)
+    positions = spark.read.schema(by_run.schema).parquet(stored)
+    policy = with_heavy_keys(DEFAULT_POLICY, prepare_positions(positions))
+    for run in range(len(cuts)):
+        refresh_snapshots(positions.where(F.col("run") <= run), positions.where(F.col("run") == run), table, policy)
     return spark.read.schema(f"{_SCHEMA}, day date").parquet(table).select("day", *_COLUMNS)

@@ -8,7 +8,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from cellshare.plans.report import delivery_time, report_for_day
-from cellshare.plans.snapshots import refresh_snapshots
+from cellshare.plans.snapshots import last_of_days, refresh_snapshots
 from cellshare.sources.sinks import new_path
 from cellshare.sources.tables import read_positions
 
@@ -36,3 +36,12 @@ def test_daily_report_reads_snapshots_instead_of_older_positions(spark, sf0001):
     for day in ("2024-03-04", "2024-03-07"):
         want = Counter(map(str, report_for_day(spark, sf0001, day).collect()))
         assert Counter(map(str, report_for_day(spark, sf0001, day, table).collect())) == want and want
+
+
+def test_busy_days_are_cut_to_the_positions_that_can_count(spark):
+    """A user with 500 positions a day; the snapshots need the last 20 of each."""
+    positions = spark.range(1000).selectExpr(
+        "timestamp_millis(1709510400000 + id * 172800) AS arrival_time", "'u' AS user_id", "concat('c', id) AS cell_id"
+    )
+    kept = sorted(int(r.cell_id[1:]) for r in last_of_days(positions).collect())
+    assert kept == [*range(480, 500), *range(980, 1000)]
