@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from cellshare.plans import report, timelines
+from cellshare.streaming.jobs import stream_late_rows
 from tests.conftest import data_root
 
 
@@ -36,3 +37,13 @@ def test_daily_report_pushes_the_day_filter_to_the_scan(spark):
 def test_history_scan_reads_only_needed_columns(spark):
     plan = _plan(timelines.position_history(spark, os.path.join(data_root(), "sf0.001")))
     assert "ReadSchema: struct<arrival_time:timestamp,user_id:string,cell_id:string>" in plan
+
+
+def test_watermarks_reach_the_feeds_without_an_exchange(spark):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(stream_late_rows(spark, os.path.join(data_root(), "sf0.001")))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
