@@ -4,6 +4,10 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
+
+from cellshare.functions.timefns import DAY_MS
+from cellshare.operators.timeline import SkewPolicy, build_timeline, newest_first
 from cellshare.plans import report, timelines
 from cellshare.streaming.jobs import stream_late_rows
 from tests.conftest import data_root
@@ -47,3 +51,16 @@ def test_watermarks_reach_the_feeds_without_an_exchange(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_history_is_not_reversed_again_for_each_of_its_elements(spark):
+    history = spark.createDataFrame([], "h array<struct<cell_id:string,arrival_time:timestamp>>")
+    plan = history.select(newest_first(F.col("h"), DAY_MS).alias("kept"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("reverse(") == 1
+
+
+def test_table_of_heavy_users_needs_no_python_rows(spark):
+    """A list of rows would be an RDD that Python workers have to serialise in every job."""
+    positions = report.prepare_positions(report._feeds(spark, os.path.join(data_root(), "sf0.001"))[0])
+    plan = _plan(build_timeline(positions, policy=SkewPolicy(rows_per_chunk=100)))
+    assert "LocalTableScan" in plan and "ExistingRDD" not in plan
