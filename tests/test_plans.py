@@ -59,6 +59,13 @@ def test_history_is_not_reversed_again_for_each_of_its_elements(spark):
     assert plan.count("reverse(") == 1
 
 
+def test_positions_alone_are_sorted_once(spark):
+    base = os.path.join(data_root(), "sf0.001")
+    for job in (timelines.cell_dwell_intervals,):
+        plan = _plan(job(spark, base))
+        assert plan.count("Sort [") == 1 and plan.count("Window [") == 1
+
+
 def test_table_of_heavy_users_needs_no_python_rows(spark):
     """A list of rows would be an RDD that Python workers have to serialise in every job."""
     positions = report.prepare_positions(report._feeds(spark, os.path.join(data_root(), "sf0.001"))[0])
