@@ -61,7 +61,7 @@ def test_history_is_not_reversed_again_for_each_of_its_elements(spark):
 
 def test_positions_alone_are_sorted_once(spark):
     base = os.path.join(data_root(), "sf0.001")
-    for job in (timelines.cell_dwell_intervals,):
+    for job in (timelines.position_history, timelines.cell_dwell_intervals):
         plan = _plan(job(spark, base))
         assert plan.count("Sort [") == 1 and plan.count("Window [") == 1
 
