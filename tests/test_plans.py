@@ -66,6 +66,12 @@ def test_positions_alone_are_sorted_once(spark):
         assert plan.count("Sort [") == 1 and plan.count("Window [") == 1
 
 
+def test_sub_flows_build_each_history_once(spark):
+    pos, fl = report._feeds(spark, os.path.join(data_root(), "sf0.001"))
+    plan = report.sub_flow_table(pos, fl)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("reverse(") == 1
+
+
 def test_table_of_heavy_users_needs_no_python_rows(spark):
     """A list of rows would be an RDD that Python workers have to serialise in every job."""
     positions = report.prepare_positions(report._feeds(spark, os.path.join(data_root(), "sf0.001"))[0])
