@@ -77,3 +77,12 @@ def test_table_of_heavy_users_needs_no_python_rows(spark):
     positions = report.prepare_positions(report._feeds(spark, os.path.join(data_root(), "sf0.001"))[0])
     plan = _plan(build_timeline(positions, policy=SkewPolicy(rows_per_chunk=100)))
     assert "LocalTableScan" in plan and "ExistingRDD" not in plan
+
+
+def test_cutting_a_heavy_user_reads_each_feed_once_more_at_most(spark):
+    """Chunks need a few rows from before them, not the feeds again for every detail."""
+    pos, fl = report._feeds(spark, os.path.join(data_root(), "sf0.001"))
+    pos, fl = report.prepare_positions(pos), report.prepare_flows(fl)
+    for depth, scans in ((20, 3), (0, 4)):
+        timeline = build_timeline(pos, fl, "flow_end_time", depth=depth, policy=SkewPolicy(rows_per_chunk=100))
+        assert _plan(timeline).count("FileScan") == scans
