@@ -7,8 +7,10 @@ import os
 from pyspark.sql import functions as F
 
 from cellshare.functions.timefns import DAY_MS
+from cellshare.operators import asof
 from cellshare.operators.timeline import SkewPolicy, build_timeline, newest_first
-from cellshare.plans import report, timelines
+from cellshare.plans import analytics, report, timelines
+from cellshare.sources.tables import read_sub_flows
 from cellshare.streaming.jobs import stream_late_rows
 from tests.conftest import data_root
 
@@ -86,3 +88,9 @@ def test_cutting_a_heavy_user_reads_each_feed_once_more_at_most(spark):
     for depth, scans in ((20, 3), (0, 4)):
         timeline = build_timeline(pos, fl, "flow_end_time", depth=depth, policy=SkewPolicy(rows_per_chunk=100))
         assert _plan(timeline).count("FileScan") == scans
+
+
+def test_stored_sub_flows_are_shuffled_before_they_are_cut(spark):
+    sub = read_sub_flows(spark, os.path.join(data_root(), "sf0.001"))
+    plan = _plan(report.report_from_sub_flows(sub))
+    assert plan.count("Exchange") == 1 and plan.index("Generate") < plan.index("Exchange")

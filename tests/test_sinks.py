@@ -18,3 +18,13 @@ def test_times_are_stored_as_integers(spark):
     assert pq.ParquetFile(file).schema.column(0).physical_type == "INT64"
     assert spark.read.parquet(path).collect() == table.collect()
     assert spark.conf.get("spark.sql.parquet.outputTimestampType") == before
+
+
+def test_stored_tables_are_packed_well(spark):
+    before = spark.conf.get("spark.sql.parquet.compression.codec")
+    path = new_path(spark, "packed")
+    write_parquet(spark.range(10), path)
+    for file in glob.glob(f"{path}/*.parquet"):
+        groups = pq.ParquetFile(file).metadata
+        assert all(groups.row_group(i).column(0).compression == "ZSTD" for i in range(groups.num_row_groups))
+    assert spark.conf.get("spark.sql.parquet.compression.codec") == before
