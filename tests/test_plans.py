@@ -90,6 +90,11 @@ def test_cutting_a_heavy_user_reads_each_feed_once_more_at_most(spark):
         assert _plan(timeline).count("FileScan") == scans
 
 
+def test_daily_peaks_compute_the_report_once(spark):
+    plan = _plan(analytics.cell_daily_peaks(spark, os.path.join(data_root(), "sf0.001")))
+    assert plan.count("FileScan") == 2
+
+
 def test_stored_sub_flows_are_shuffled_before_they_are_cut(spark):
     sub = read_sub_flows(spark, os.path.join(data_root(), "sf0.001"))
     plan = _plan(report.report_from_sub_flows(sub))
