@@ -95,6 +95,12 @@ def test_daily_peaks_compute_the_report_once(spark):
     assert plan.count("FileScan") == 2
 
 
+def test_moves_are_counted_after_one_exchange(spark):
+    """One exchange for the histories and one for the counts."""
+    plan = _plan(analytics.cell_handover_counts(spark, os.path.join(data_root(), "sf0.001")))
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
 def test_stored_sub_flows_are_shuffled_before_they_are_cut(spark):
     sub = read_sub_flows(spark, os.path.join(data_root(), "sf0.001"))
     plan = _plan(report.report_from_sub_flows(sub))
