@@ -105,3 +105,9 @@ def test_stored_sub_flows_are_shuffled_before_they_are_cut(spark):
     sub = read_sub_flows(spark, os.path.join(data_root(), "sf0.001"))
     plan = _plan(report.report_from_sub_flows(sub))
     assert plan.count("Exchange") == 1 and plan.index("Generate") < plan.index("Exchange")
+
+
+def test_ranks_come_from_positions_alone(spark):
+    pos, fl = report._feeds(spark, os.path.join(data_root(), "sf0.001"))
+    ranked, _ = asof.ranked_positions_and_probes(report.prepare_positions(pos), report.prepare_flows(fl), "flow_end_time")
+    assert "flow_end_time" not in _plan(ranked)
