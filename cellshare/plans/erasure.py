@@ -31,17 +31,25 @@ def with_request(rows: DataFrame, time: str, requests: DataFrame) -> DataFrame:
     return met.withColumn("erased_by", first["request_id"]).drop("_who", "_requests")
 
 
-def erase(tables: dict[str, tuple[DataFrame, str]], requests: DataFrame, folder: str) -> DataFrame:
+def of_askers(rows: DataFrame, requests: DataFrame) -> DataFrame:
+    """The rows of subscribers with a request, at whatever time."""
+    askers = requests.select(subscriber("user_id").alias("_who"))
+    return rows.join(askers, subscriber("user_id") == F.col("_who"), "left_semi")
+
+
+def erase(tables: dict[str, tuple[DataFrame, DataFrame, str]], requests: DataFrame, folder: str) -> DataFrame:
     """Write each table without the rows that requests cover, and count those per request.
 
-    tables: by name, the rows and the column that dates them. `<folder>/<name>` gets the
-    rows that stay, unchanged. Returns the requests with a column `<name>_rows` each.
+    tables: by name, the rows, those of subscribers with a request (see `of_askers`), and
+    the column that dates them. `<folder>/<name>` gets the rows that stay, unchanged.
+    Returns the requests with a column `<name>_rows` each.
     Erased rows are counted in a pass of their own and never written."""
     out = requests
-    for name, (rows, time) in tables.items():
-        tagged = with_request(rows, time, requests)
-        write_parquet(tagged.where("erased_by is null").drop("erased_by"), f"{folder}/{name}")
-        counts = tagged.where("erased_by is not null").groupBy("erased_by").agg(F.count("*").alias("_rows"))
+    for name, (rows, asked, time) in tables.items():
+        stay = with_request(rows, time, requests).where("erased_by is null").drop("erased_by")
+        write_parquet(stay, f"{folder}/{name}")
+        gone = with_request(asked, time, requests).where("erased_by is not null")
+        counts = gone.groupBy("erased_by").agg(F.count("*").alias("_rows"))
         out = out.join(counts, F.col("request_id") == F.col("erased_by"), "left")
         out = out.withColumn(f"{name}_rows", F.coalesce("_rows", F.lit(0).cast("long"))).drop("erased_by", "_rows")
     return out
@@ -51,9 +59,13 @@ def subscriber_erasure(spark: SparkSession, base_dir: str) -> DataFrame:
     """Positions, flows and usage report without the subscribers who asked for it, as new
     tables in the work folder; returns each request with the rows that it removed."""
     positions, flows = read_positions(spark, base_dir), read_flows(spark, base_dir)
+    requests = read_table(spark, base_dir, "erasure_requests")
+    # A user's part of the report needs nothing of other users, so it is not computed for all again.
+    asked_positions, asked_flows = of_askers(positions, requests), of_askers(flows, requests)
+    asked_report = usage_report_frames(asked_positions, asked_flows, ordered=False)
     tables = {
-        "position": (positions, "arrival_time"),
-        "flow": (flows, "flow_end_time"),
-        "report": (usage_report_frames(positions, flows, ordered=False), "rowtime"),
+        "position": (positions, asked_positions, "arrival_time"),
+        "flow": (flows, asked_flows, "flow_end_time"),
+        "report": (usage_report_frames(positions, flows, ordered=False), asked_report, "rowtime"),
     }
-    return erase(tables, read_table(spark, base_dir, "erasure_requests"), new_path(spark, "subscriber_erasure"))
+    return erase(tables, requests, new_path(spark, "subscriber_erasure"))
